@@ -1,0 +1,19 @@
+"""Plain-SQL statements of what some jobs return, used to test them.
+
+Each ``sql/<job>.sql`` file states, in DuckDB SQL over the raw tables (each
+registered as a view under its own name), the rows a job must return. Tests run
+the job on Spark and the statement on DuckDB and compare the two results.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_queries() -> dict[str, str]:
+    """Job name -> SQL text, for every statement shipped with the package."""
+    out = {}
+    for entry in resources.files("hiremap.plans.sql").iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))

@@ -1,0 +1 @@
+"""DuckDB statements of job results (see ``hiremap.plans.reference_sql``)."""

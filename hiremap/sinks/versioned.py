@@ -1,0 +1,72 @@
+"""Versioned Parquet tables for idempotent loads on plain files.
+
+Parquet has no ``MERGE``, and a table cannot be overwritten while it is being read.
+A versioned table therefore writes every new state to a folder of its own,
+``<path>/v=<number>_<attempt id>``, and readers take the newest version whose
+write committed (its ``_SUCCESS`` marker exists). A half-written attempt is never
+read and never deleted; writing a version that already committed (a replayed
+batch) is a no-op.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from hiremap.sinks.storage import child_dirs, path_exists
+
+_PREFIX = "v="
+
+
+def _parse(name: str) -> int | None:
+    if not name.startswith(_PREFIX):
+        return None
+    number = name[len(_PREFIX):].split("_", 1)[0]
+    return int(number) if number.isdigit() else None
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _committed(self) -> dict[int, str]:
+        """Committed folder of each version (the first by name if several)."""
+        out: dict[int, str] = {}
+        for name in child_dirs(self.spark, self.path):
+            v = _parse(name)
+            if v is None or v in out:
+                continue
+            if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                out[v] = name
+        return out
+
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        return sorted(self._committed())
+
+    def current_version(self) -> int | None:
+        vs = self.versions()
+        return vs[-1] if vs else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The newest committed version (or ``version``); empty before the first write."""
+        committed = self._committed()
+        v = max(committed) if (version is None and committed) else version
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{committed[v]}")
+
+    def write(self, df: DataFrame, version: int) -> bool:
+        """Commit ``df`` as ``version`` unless that version already committed.
+
+        Returns True when a new version was written.
+        """
+        if version in self._committed():
+            return False
+        target = f"{self.path}/{_PREFIX}{version:012d}_{uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(target)
+        return True
