@@ -119,7 +119,7 @@ def enriched_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _as_coded(_raw(spark, tables_dir))
 
 
-def build_job_market_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_market_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole as-coded transform and publish its layers.
 
     The three staging results become session views, the intermediate table and the
