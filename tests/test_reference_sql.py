@@ -1,0 +1,48 @@
+"""Every job with a plain-SQL statement returns the same rows as DuckDB does for it."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import os
+
+import duckdb
+import pytest
+
+from hiremap import jobs
+from hiremap.plans.reference_sql import reference_queries
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 4)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 4)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in glob.glob(os.path.join(data_dir, "sf0.001", "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"create view {name} as select * from read_parquet('{path}')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(reference_queries()))
+def test_job_matches_statement(spark, duck, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    res = duck.execute(reference_queries()[name])
+    assert list(df.columns) == [d[0] for d in res.description]
+    assert _rows(df.collect()) == _rows(res.fetchall())
