@@ -51,16 +51,16 @@ def _max_edits(length: Column, min_score: float) -> Column:
 
 def _substrings(name: Column, max_len: int) -> Column:
     """Array of (text, start) for every substring of 1..max_len characters."""
+
+    def of_length(n: int):
+        return lambda i: F.struct(F.substring(name, i, n).alias("text"), i.alias("start"))
+
     parts = []
     for n in range(1, max_len + 1):
-        parts.append(
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(name) - n + 1, F.lit(0))),
-                lambda i, n=n: F.struct(F.substring(name, i, n).alias("text"), i.alias("start")),
-            )
-        )
-    subs = F.flatten(F.array(*parts))
-    return F.filter(subs, lambda s: F.length(s["text"]) > 0)
+        last = F.length(name) - n + 1
+        starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+        parts.append(F.transform(starts, of_length(n)))
+    return F.flatten(F.array(*parts))
 
 
 def _pieces(name: Column, k: Column) -> Column:
