@@ -91,7 +91,8 @@ def check_file_integrity(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     ``landed`` and ``manifest`` both have ``path, length, sha256`` (a null checksum
     is not compared). Statuses: ``missing`` (promised, not landed), ``unexpected``
     (landed, not promised), ``empty`` (zero bytes), ``size_mismatch`` and
-    ``checksum_mismatch``. Files that agree are not returned.
+    ``checksum_mismatch``. Files that agree are not returned. The binary-file source
+    does not list zero-byte files, so a promised zero-byte file reports ``empty``.
     """
     l = landed.select(
         "path", F.col("length").alias("landed_length"), F.col("sha256").alias("landed_sha256")
@@ -101,7 +102,8 @@ def check_file_integrity(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     j = l.join(m, "path", "full_outer")
     status = (
-        F.when(F.col("landed_length").isNull(), F.lit("missing"))
+        F.when(F.col("landed_length").isNull() & (F.col("expected_length") == 0), F.lit("empty"))
+        .when(F.col("landed_length").isNull(), F.lit("missing"))
         .when(F.col("expected_length").isNull(), F.lit("unexpected"))
         .when(F.col("landed_length") == 0, F.lit("empty"))
         .when(F.col("landed_length") != F.col("expected_length"), F.lit("size_mismatch"))

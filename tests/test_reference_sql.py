@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import glob
+import math
 import os
 
 import duckdb
@@ -15,10 +16,8 @@ from hiremap.plans.reference_sql import reference_queries
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return round(v, 4)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 4)
+        return float(v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -26,8 +25,21 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    # Floats are compared with a tolerance below, so they do not take part in the order.
+    return repr(tuple(None if isinstance(x, float) else x for x in row)), repr(row)
+
+
 def _rows(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 @pytest.fixture(scope="module")
@@ -45,4 +57,7 @@ def test_job_matches_statement(spark, duck, sf0001, name):
     df = getattr(jobs, name)(spark, sf0001)
     res = duck.execute(reference_queries()[name])
     assert list(df.columns) == [d[0] for d in res.description]
-    assert _rows(df.collect()) == _rows(res.fetchall())
+    got, expected = _rows(df.collect()), _rows(res.fetchall())
+    assert len(got) == len(expected)
+    bad = [(g, e) for g, e in zip(got, expected) if not _same(g, e)]
+    assert not bad, bad[:3]
