@@ -41,11 +41,14 @@ class RawTables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.dir = tables_dir
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_raw(self.spark, self.dir, name)
+        if name not in self._read:
+            self._read[name] = read_raw(self.spark, self.dir, name)
+        return self._read[name]
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> RawTables:

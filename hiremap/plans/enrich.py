@@ -134,12 +134,16 @@ def offers_with_company(offers: DataFrame, sites: DataFrame, units: DataFrame) -
 
 
 def geography(communes: DataFrame, departments: DataFrame, regions: DataFrame) -> DataFrame:
-    """Communes with department and region names (reference-sized, joined by broadcast)."""
+    """Communes with department and region names.
+
+    All three are reference tables; the planner broadcasts the two small ones by
+    their size, and callers bound the row count of the result before broadcasting it.
+    """
     c = communes.select(
         "code_commune", "commune", "code_departement", "code_region", "latitude", "longitude"
     )
-    d = bounded_broadcast(departments.select("code_departement", "departement"))
-    r = bounded_broadcast(regions.select("code_region", "region"))
+    d = departments.select("code_departement", "departement")
+    r = regions.select("code_region", "region")
     return (
         c.join(d, "code_departement", "left")
         .join(r, "code_region", "left")

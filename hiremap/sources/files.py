@@ -3,48 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    ArrayType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-REGION_SCHEMA = StructType([StructField("code", StringType()), StructField("nom", StringType())])
+from pyspark.sql.types import StructType
 
-DEPARTMENT_SCHEMA = StructType(
-    [
-        StructField("code", StringType()),
-        StructField("nom", StringType()),
-        StructField("codeRegion", StringType()),
-    ]
+from hiremap.sources.schemas import (
+    COMMUNE_API_SCHEMA,
+    DEPARTMENT_SCHEMA,
+    NAF_LABEL_SCHEMA,
+    REGION_SCHEMA,
 )
 
-COMMUNE_SCHEMA = StructType(
-    [
-        StructField("code", StringType()),
-        StructField("nom", StringType()),
-        StructField("codeDepartement", StringType()),
-        StructField("codeRegion", StringType()),
-        StructField("codesPostaux", ArrayType(StringType())),
-        StructField("population", LongType()),
-        StructField(
-            "centre",
-            StructType(
-                [
-                    StructField("type", StringType()),
-                    StructField("coordinates", ArrayType(DoubleType())),
-                ]
-            ),
-        ),
-    ]
-)
-
-NAF_LABEL_SCHEMA = StructType(
-    [StructField("code_naf", StringType()), StructField("libelle_naf", StringType())]
-)
+__all__ = [
+    "COMMUNE_API_SCHEMA",
+    "DEPARTMENT_SCHEMA",
+    "NAF_LABEL_SCHEMA",
+    "REGION_SCHEMA",
+    "load_seed_csv",
+    "scan_json_reference",
+]
 
 
 def scan_json_reference(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hiremap.sources.schemas import RAW_SCHEMAS
+
 # Names of the raw tables a job can ask for.
 RAW_TABLES = (
     "offres",
@@ -37,7 +39,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read one raw table; an explicit schema skips footer inference."""
+    """Read one raw table with its declared schema (no footer inference job).
+
+    ``schema`` overrides the declared one; a table without either is read with the
+    schema of its Parquet footers.
+    """
+    schema = schema or RAW_SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(root, name))
 
