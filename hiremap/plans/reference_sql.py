@@ -607,6 +607,64 @@ select * from (
 ) where n_lignes not between minimum and maximum
 """
 
+CURRENT_OFFERS = f"""
+select {_id('id_offre')} as offre_id,
+       {_label('intitule')} as intitule_poste,
+       {_fold('intitule')} as intitule_poste_normalized,
+       {_id('entreprise_siret')} as siret,
+       {_id('lieu_travail_code_postal')} as code_postal,
+       {_utc_date('date_creation')} as date_publication,
+       {_label('type_contrat')} as type_contrat,
+       {_fold('type_contrat')} as type_contrat_normalized,
+       run_date
+from ({DEDUPED_OFFER_ROWS})
+"""
+
+CLUSTERED_DETAIL = _over_detail(
+    "select offre_id, mois, code_departement, code_naf, type_contrat, salaire_annuel from detail"
+)
+
+def _total(statement: str) -> str:
+    return f"(select sum(n_offres) from ({statement}))"
+
+
+CHECK_TOTALS = f"""
+select mart, total_detail, total_mart from (
+  select 'offers_by_department' as mart, (select count(*) from ({OFFER_DETAIL})) as total_detail,
+         {_total(OFFERS_BY_DEPARTMENT)}::BIGINT as total_mart
+  union all select 'offers_by_region', (select count(*) from ({OFFER_DETAIL})), {_total(OFFERS_BY_REGION)}::BIGINT
+  union all select 'offers_by_sector', (select count(*) from ({OFFER_DETAIL})), {_total(OFFERS_BY_SECTOR)}::BIGINT
+  union all select 'offers_by_month', (select count(*) from ({OFFER_DETAIL})), {_total(OFFERS_BY_MONTH)}::BIGINT
+) where total_detail is distinct from total_mart
+"""
+
+
+def _company_name(x: str) -> str:
+    v = f"regexp_replace(upper(strip_accents({x})), '[^A-Z0-9]+', ' ', 'g')"
+    v = f"regexp_replace({v}, '\\b(SA|SAS|SASU|SARL|EURL)\\b', ' ', 'g')"
+    return f"trim(regexp_replace({v}, ' +', ' ', 'g'))"
+
+
+# Every offer compared with every site of its place; fine for test-sized tables.
+FUZZY_COMPANY_MATCH = f"""
+with o as ({STAGE_OFFERS_FULL}), s as ({STAGE_ESTABLISHMENTS_FULL}), u as ({STAGE_LEGAL_UNITS}),
+oc as (select offre_id, {_company_name('entreprise_nom')} as n, code_postal, code_commune
+       from o where siret is null or siret = ''),
+sc as (select s.siret, s.siren, {_company_name('u.denomination')} as n, s.code_postal, s.code_commune
+       from s left join u on u.siren = s.siren),
+scored as (
+  select oc.offre_id, sc.siret, sc.siren,
+         1 - levenshtein(oc.n, sc.n) / greatest(length(oc.n), length(sc.n)) as score
+  from oc join sc on oc.code_postal = sc.code_postal or oc.code_commune = sc.code_commune
+  where oc.n <> '' and sc.n <> ''
+),
+ranked as (
+  select *, row_number() over (partition by offre_id order by score desc, siret, siren) as rn
+  from scored where score >= 0.8
+)
+select offre_id, siret, siren, score, 'name' as match_method from ranked where rn = 1
+"""
+
 # Job name -> statement of its result.
 REFERENCE_SQL = {
     "stage_offers": STAGE_OFFERS,
@@ -671,8 +729,31 @@ REFERENCE_SQL = {
     "check_relationships": CHECK_RELATIONSHIPS,
     "check_salary_range": CHECK_SALARY_RANGE,
     "check_row_counts": CHECK_ROW_COUNTS,
+    "check_totals": CHECK_TOTALS,
+    "upsert_offers": CURRENT_OFFERS,
+    "maintain_current_offers": CURRENT_OFFERS,
+    "ingest_new_offer_files": STAGE_OFFERS,
+    "write_clustered_detail": CLUSTERED_DETAIL,
+    "fuzzy_company_match": FUZZY_COMPANY_MATCH,
 }
 
+_CHECK_NAMES = (
+    "check_not_null",
+    "check_unique",
+    "check_accepted_values",
+    "check_relationships",
+    "check_salary_range",
+    "check_totals",
+    "check_row_counts",
+)
+
+QUALITY_REPORT = "\nunion all\n".join(
+    f"select '{name}' as check_name, count(*) as n_echecs, "
+    f"case when count(*) = 0 then 'pass' else 'fail' end as statut from ({REFERENCE_SQL[name]})"
+    for name in _CHECK_NAMES
+)
+REFERENCE_SQL["quality_report"] = QUALITY_REPORT
+
 
 def reference_queries() -> dict[str, str]:
     """Job name -> DuckDB statement of its result."""
