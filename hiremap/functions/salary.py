@@ -69,11 +69,10 @@ def _annual(t: Column, period: Column) -> Column:
         t.rlike(_PAYMENTS), F.regexp_extract(t, _PAYMENTS, 1).try_cast("int")
     ).otherwise(F.lit(DEFAULT_PAYMENTS))
     has_currency = t.rlike("€|euro")
-    first = F.when(t.rlike(_NUMBER), F.regexp_extract(t, _NUMBER, 1).try_cast(_AMOUNT_TYPE))
+    # No match extracts '', which the cast turns into null.
+    first = F.regexp_extract(t, _NUMBER, 1).try_cast(_AMOUNT_TYPE)
     upper_pattern = "(?:à|-|\\bet\\b)\\s*" + _NUMBER
-    second = F.when(
-        t.rlike(upper_pattern), F.regexp_extract(t, upper_pattern, 1).try_cast(_AMOUNT_TYPE)
-    )
+    second = F.regexp_extract(t, upper_pattern, 1).try_cast(_AMOUNT_TYPE)
     scale = F.when(t.rlike("[0-9]\\s*k(?![a-z])"), F.lit(1000)).otherwise(F.lit(1))
     factor = (
         F.when(period == "hour", F.lit(HOURS_PER_YEAR))

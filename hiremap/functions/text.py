@@ -104,10 +104,9 @@ def canonical_code(c: Column | str) -> Column:
     are kept, and anything else is null. Longer values are never truncated.
     """
     v = F.upper(clean_identifier(c))
-    return (
-        F.when(v.rlike("^[0-9]{4}$"), F.concat(F.lit("0"), v))
-        .when(v.rlike("^([0-9]{5}|2[AB][0-9]{3})$"), v)
-    )
+    # The cleaned value is referenced once, so the cleaning is generated once.
+    kept = F.nullif(F.regexp_extract(v, "^([0-9]{4,5}|2[AB][0-9]{3})$", 1), F.lit(""))
+    return F.lpad(kept, 5, "0")
 
 
 def canonical_naf(c: Column | str) -> Column:

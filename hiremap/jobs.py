@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from hiremap.functions import company_name_key
 from hiremap.operators import fuzzy, lifecycle
-from hiremap.plans import checks, costs, dashboard, enrich, staging
+from hiremap.plans import checks, costs, dashboard, enrich, history, staging
 from hiremap.plans.current_offers import upsert_offers as upsert_offer_rows
 from hiremap.session import tune
 from hiremap.sinks import Warehouse, load_stock_snapshot, work_root, write_clustered, write_run_partition
@@ -493,6 +493,24 @@ def slice_offers(spark: SparkSession, tables_dir: str, **filters) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- histories
+
+
+def offer_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each offer stayed online and how late it was first extracted."""
+    return history.offer_lifetimes(_raw(spark, tables_dir).offres)
+
+
+def salary_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers whose salary text changed between daily runs."""
+    return history.salary_revisions(_raw(spark, tables_dir).offres)
+
+
+def register_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register sites that changed state or industry between consecutive snapshots."""
+    return history.register_state_changes(_raw(spark, tables_dir).etablissements)
+
+
 # ---------------------------------------------------------------- costs
 
 

@@ -2,9 +2,10 @@
 
 Every function takes the detail mart (one row per offer) and returns a small
 DataFrame. Aggregations are partial (map-side combine) hash or sort aggregates.
-Exact medians and quartiles use Spark's ``percentile``, whose buffer keeps one
-counter per distinct value of the group rather than every row, and is merged
-map-side as well; ``approx_salary_quantiles`` uses the bounded-memory sketch.
+Exact medians and quartiles come from ``exact_percentiles``: salaries are counted
+per distinct value first (map-side), then ranked with a running sum, so no group's
+salaries are held in one buffer; ``approx_salary_quantiles`` uses the
+bounded-memory sketch.
 Null group keys stay as their own group so totals reconcile with the detail.
 """
 
@@ -13,14 +14,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiremap.operators.quantiles import exact_percentiles, join_on_groups
+
 SALARY = "salaire_annuel"
 
 
-def _median(c: str = SALARY) -> Column:
-    return F.median(c)
+def _with_median(counts: DataFrame, detail: DataFrame, groups: Sequence[str], name: str = "salaire_median") -> DataFrame:
+    """Add the exact median salary of each group of ``counts`` (null when it has none)."""
+    medians = exact_percentiles(detail, groups, SALARY, [0.5], [name]).select(*groups, name)
+    return join_on_groups(counts, medians, groups)
 
 
 def _with_share(counts: DataFrame, n: str = "n_offres") -> DataFrame:
@@ -30,11 +35,13 @@ def _with_share(counts: DataFrame, n: str = "n_offres") -> DataFrame:
 
 
 def offers_by_department(detail: DataFrame) -> DataFrame:
-    return detail.groupBy("code_departement").agg(
+    counts = detail.groupBy("code_departement").agg(
         F.max("departement").alias("departement"),
         F.count(F.lit(1)).alias("n_offres"),
         F.avg(SALARY).alias("salaire_moyen"),
-        _median().alias("salaire_median"),
+    )
+    return _with_median(counts, detail, ["code_departement"]).select(
+        "code_departement", "departement", "n_offres", "salaire_moyen", "salaire_median"
     )
 
 
@@ -45,11 +52,13 @@ def offers_by_sector(detail: DataFrame) -> DataFrame:
 
 
 def offers_by_month(detail: DataFrame) -> DataFrame:
-    return detail.groupBy("mois").agg(
+    counts = detail.groupBy("mois").agg(
         F.count(F.lit(1)).alias("n_offres"),
         F.count(SALARY).alias("n_avec_salaire"),
         F.avg(SALARY).alias("salaire_moyen"),
-        _median().alias("salaire_median"),
+    )
+    return _with_median(counts, detail, ["mois"]).select(
+        "mois", "n_offres", "n_avec_salaire", "salaire_moyen", "salaire_median"
     )
 
 
@@ -60,16 +69,15 @@ def offers_by_region(detail: DataFrame) -> DataFrame:
 
 
 def offers_by_employer(detail: DataFrame) -> DataFrame:
-    return (
-        detail.where(F.col("siren").isNotNull())
-        .groupBy("siren")
-        .agg(
-            F.max("denomination").alias("denomination"),
-            F.count(F.lit(1)).alias("n_offres"),
-            F.count_distinct("siret").alias("n_sites"),
-            F.count_distinct("code_departement").alias("n_departements"),
-            _median().alias("salaire_median"),
-        )
+    hiring = detail.where(F.col("siren").isNotNull())
+    counts = hiring.groupBy("siren").agg(
+        F.max("denomination").alias("denomination"),
+        F.count(F.lit(1)).alias("n_offres"),
+        F.count_distinct("siret").alias("n_sites"),
+        F.count_distinct("code_departement").alias("n_departements"),
+    )
+    return _with_median(counts, hiring, ["siren"]).select(
+        "siren", "denomination", "n_offres", "n_sites", "n_departements", "salaire_median"
     )
 
 
@@ -122,64 +130,39 @@ def salary_boxplot(
 ) -> DataFrame:
     """Exact minimum, quartiles and maximum of salary per value of each dimension.
 
-    All dimensions are computed in one pass with grouping sets; ``grouping_id``
-    tells which dimension a row belongs to, so a null value stays its own group.
+    Each salary is emitted once per chosen dimension as (dimension, value, salary),
+    and all dimensions are ranked in one pass; a null value stays its own group.
     """
     chosen = [(name, col) for name, col in BOXPLOT_DIMENSIONS if name in dimensions]
     if not chosen:
         raise ValueError(f"unknown dimensions {dimensions!r}")
-    cols = [c for _, c in chosen]
-    sal = detail.where(F.col(SALARY).isNotNull()).select(*cols, SALARY)
-    sets = [[F.col(c)] for c in cols]
-    quartiles = F.percentile(SALARY, [0.25, 0.5, 0.75])
-    agg = sal.groupingSets(sets, *cols).agg(
-        F.grouping_id(*cols).alias("gid"),
-        F.count(F.lit(1)).alias("n"),
-        F.min(SALARY).alias("minimum"),
-        quartiles.alias("q"),
-        F.max(SALARY).alias("maximum"),
+    pairs = F.array(
+        *[F.struct(F.lit(name).alias("dimension"), F.col(col).cast("string").alias("valeur")) for name, col in chosen]
     )
-    nbits = len(cols)
-    dim = None
-    val = None
-    for i, (name, col) in enumerate(chosen):
-        gid = (1 << nbits) - 1 - (1 << (nbits - 1 - i))
-        d = F.when(F.col("gid") == gid, F.lit(name))
-        v = F.when(F.col("gid") == gid, F.col(col))
-        dim = d if dim is None else dim.when(F.col("gid") == gid, F.lit(name))
-        val = v if val is None else val.when(F.col("gid") == gid, F.col(col))
-    return agg.select(
-        dim.alias("dimension"),
-        val.alias("valeur"),
-        "n",
-        F.col("minimum").cast("double").alias("minimum"),
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-        F.col("maximum").cast("double").alias("maximum"),
+    long = (
+        detail.where(F.col(SALARY).isNotNull())
+        .select(F.explode(pairs).alias("d"), SALARY)
+        .select("d.dimension", "d.valeur", SALARY)
     )
+    stats = exact_percentiles(long, ["dimension", "valeur"], SALARY, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    return stats.select("dimension", "valeur", "n", "minimum", "q1", "median", "q3", "maximum")
 
 
 def median_salary_breakdown(detail: DataFrame) -> DataFrame:
     """Exact median salary per region, per sector and overall, in one table."""
-    sal = detail.where(F.col(SALARY).isNotNull()).select("code_region", "code_naf", SALARY)
-    agg = sal.groupingSets([[F.col("code_region")], [F.col("code_naf")], []], "code_region", "code_naf").agg(
-        F.grouping_id("code_region", "code_naf").alias("gid"),
-        F.count(F.lit(1)).alias("n"),
-        _median().alias("salaire_median"),
-    )
-    niveau = (
-        F.when(F.col("gid") == 1, F.lit("region"))
-        .when(F.col("gid") == 2, F.lit("sector"))
-        .otherwise(F.lit("total"))
+    none = F.lit(None).cast("string")
+    levels = F.array(
+        F.struct(F.lit("region").alias("niveau"), F.col("code_region").alias("code_region"), none.alias("code_naf")),
+        F.struct(F.lit("sector").alias("niveau"), none.alias("code_region"), F.col("code_naf").alias("code_naf")),
+        F.struct(F.lit("total").alias("niveau"), none.alias("code_region"), none.alias("code_naf")),
     )
-    return agg.select(
-        niveau.alias("niveau"),
-        F.when(F.col("gid") == 1, F.col("code_region")).alias("code_region"),
-        F.when(F.col("gid") == 2, F.col("code_naf")).alias("code_naf"),
-        "n",
-        "salaire_median",
+    long = (
+        detail.where(F.col(SALARY).isNotNull())
+        .select(F.explode(levels).alias("l"), SALARY)
+        .select("l.niveau", "l.code_region", "l.code_naf", SALARY)
     )
+    stats = exact_percentiles(long, ["niveau", "code_region", "code_naf"], SALARY, [0.5], ["salaire_median"])
+    return stats.select("niveau", "code_region", "code_naf", "n", "salaire_median")
 
 
 def approx_salary_quantiles(detail: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -274,23 +257,23 @@ def top_employers_by_region(detail: DataFrame, k: int = 5) -> DataFrame:
 
 
 def monthly_offers_by_region(detail: DataFrame) -> DataFrame:
-    return detail.groupBy("code_region", "mois").agg(
-        F.count(F.lit(1)).alias("n_offres"), _median().alias("salaire_median")
+    counts = detail.groupBy("code_region", "mois").agg(F.count(F.lit(1)).alias("n_offres"))
+    return _with_median(counts, detail, ["code_region", "mois"]).select(
+        "code_region", "mois", "n_offres", "salaire_median"
     )
 
 
 def offers_by_commune_map(detail: DataFrame) -> DataFrame:
-    return (
-        detail.where(F.col("has_geo_match"))
-        .groupBy("code_commune")
-        .agg(
-            F.max("commune").alias("commune"),
-            F.max("code_departement").alias("code_departement"),
-            F.max("latitude").alias("latitude"),
-            F.max("longitude").alias("longitude"),
-            F.count(F.lit(1)).alias("n_offres"),
-            _median().alias("salaire_median"),
-        )
+    located = detail.where(F.col("has_geo_match"))
+    counts = located.groupBy("code_commune").agg(
+        F.max("commune").alias("commune"),
+        F.max("code_departement").alias("code_departement"),
+        F.max("latitude").alias("latitude"),
+        F.max("longitude").alias("longitude"),
+        F.count(F.lit(1)).alias("n_offres"),
+    )
+    return _with_median(counts, located, ["code_commune"]).select(
+        "code_commune", "commune", "code_departement", "latitude", "longitude", "n_offres", "salaire_median"
     )
 
 

@@ -665,6 +665,52 @@ ranked as (
 select offre_id, siret, siren, score, 'name' as match_method from ranked where rn = 1
 """
 
+_CLEAN_OFFER_IDS = f"(select {_id('id_offre')} as offre_id, * from offres where {_id('id_offre')} <> '')"
+
+OFFER_LIFETIMES = f"""
+select offre_id, min(date_creation) as date_creation, min(run_date) as premiere_extraction,
+       max(run_date) as derniere_extraction, count(distinct run_date) as n_extractions,
+       count(*) as n_lignes,
+       (max(run_date) - min(run_date) + 1)::INTEGER as jours_en_ligne,
+       (min(run_date) - {_utc_date('min(date_creation)')})::INTEGER as delai_premiere_extraction
+from {_CLEAN_OFFER_IDS}
+group by offre_id
+"""
+
+SALARY_REVISIONS = f"""
+with r as (select offre_id, run_date, salaire_libelle from {_CLEAN_OFFER_IDS} where salaire_libelle is not null),
+firsts as (select offre_id, run_date, salaire_libelle,
+                  row_number() over (partition by offre_id order by run_date, salaire_libelle) as rn from r),
+lasts as (select offre_id, run_date, salaire_libelle,
+                 row_number() over (partition by offre_id order by run_date desc, salaire_libelle desc) as rn from r),
+n as (select offre_id, count(distinct salaire_libelle) as n_libelles from r group by offre_id)
+select n.offre_id, n.n_libelles, f.run_date as premiere_date, f.salaire_libelle as premier_libelle,
+       l.run_date as derniere_date, l.salaire_libelle as dernier_libelle
+from n join firsts f on f.offre_id = n.offre_id and f.rn = 1
+join lasts l on l.offre_id = n.offre_id and l.rn = 1
+where n.n_libelles > 1
+"""
+
+REGISTER_STATE_CHANGES = f"""
+with s as (
+  select {_id('siret')} as siret, trim(etat_administratif) as etat,
+         {_label('nomenclature_activite_principale')} as naf, run_date
+  from etablissements where {_id('siret')} <> '' and run_date is not null
+),
+one as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by siret, run_date order by etat asc nulls first, naf asc nulls first) as rn
+    from s
+  ) where rn = 1
+),
+d as (select run_date, row_number() over (order by run_date) as i from (select distinct run_date from one)),
+st as (select one.*, d.i from one join d using (run_date))
+select a.siret, a.run_date as ancienne_date, b.run_date as nouvelle_date, a.etat as ancien_etat,
+       b.etat as nouvel_etat, a.naf as ancien_naf, b.naf as nouveau_naf
+from st a join st b on a.siret = b.siret and b.i = a.i + 1
+where a.etat is distinct from b.etat or a.naf is distinct from b.naf
+"""
+
 # Job name -> statement of its result.
 REFERENCE_SQL = {
     "stage_offers": STAGE_OFFERS,
@@ -735,6 +781,9 @@ REFERENCE_SQL = {
     "ingest_new_offer_files": STAGE_OFFERS,
     "write_clustered_detail": CLUSTERED_DETAIL,
     "fuzzy_company_match": FUZZY_COMPANY_MATCH,
+    "offer_lifetimes": OFFER_LIFETIMES,
+    "salary_revisions": SALARY_REVISIONS,
+    "register_state_changes": REGISTER_STATE_CHANGES,
 }
 
 _CHECK_NAMES = (
