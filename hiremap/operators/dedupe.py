@@ -68,15 +68,25 @@ def keep_first(
 
     Descending keys must be numeric, dates or timestamps. Rows still tied after the
     whole order are identical in the ordered columns, so which one wins does not
-    change the result when ``order`` covers every returned column.
+    change the result when ``order`` covers every returned column. A returned
+    column that is also an ascending order term is read back from that term, so
+    wide columns (long texts) travel through the shuffle once, not twice.
     """
     keys = list(keys)
-    payload = [c for c in (columns or df.columns) if c not in keys]
+    wanted = [c for c in (columns or df.columns) if c not in keys]
     ordering: list[Column] = []
+    from_order: dict[str, str] = {}
     for i, k in enumerate(order):
         ordering.extend(_key_fields(df, k, i))
+        if not k.descending and k.column not in from_order:
+            from_order[k.column] = f"_k{i}"
+    payload = [c for c in wanted if c not in from_order]
     winner = F.min(F.struct(*ordering, F.struct(*payload).alias("row"))).alias(_WINNER)
-    return df.groupBy(*keys).agg(winner).select(*keys, f"{_WINNER}.row.*")
+    picked = [
+        F.col(f"{_WINNER}.{from_order[c]}").alias(c) if c in from_order else F.col(f"{_WINNER}.row.{c}").alias(c)
+        for c in wanted
+    ]
+    return df.groupBy(*keys).agg(winner).select(*keys, *picked)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
