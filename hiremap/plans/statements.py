@@ -712,7 +712,7 @@ where a.etat is distinct from b.etat or a.naf is distinct from b.naf
 """
 
 # Job name -> statement of its result.
-REFERENCE_SQL = {
+JOB_STATEMENTS = {
     "stage_offers": STAGE_OFFERS,
     "stage_establishments": STAGE_ESTABLISHMENTS,
     "stage_communes": STAGE_COMMUNES,
@@ -798,12 +798,12 @@ _CHECK_NAMES = (
 
 QUALITY_REPORT = "\nunion all\n".join(
     f"select '{name}' as check_name, count(*) as n_echecs, "
-    f"case when count(*) = 0 then 'pass' else 'fail' end as statut from ({REFERENCE_SQL[name]})"
+    f"case when count(*) = 0 then 'pass' else 'fail' end as statut from ({JOB_STATEMENTS[name]})"
     for name in _CHECK_NAMES
 )
-REFERENCE_SQL["quality_report"] = QUALITY_REPORT
+JOB_STATEMENTS["quality_report"] = QUALITY_REPORT
 
 
-def reference_queries() -> dict[str, str]:
+def job_statements() -> dict[str, str]:
     """Job name -> DuckDB statement of its result."""
-    return dict(REFERENCE_SQL)
+    return dict(JOB_STATEMENTS)

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from hiremap import jobs
-from hiremap.plans.reference_sql import reference_queries
+from hiremap.plans.statements import job_statements
 
 
 def _norm(v):
@@ -52,10 +52,10 @@ def duck(data_dir):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_queries()))
+@pytest.mark.parametrize("name", sorted(job_statements()))
 def test_job_matches_statement(spark, duck, sf0001, name):
     df = getattr(jobs, name)(spark, sf0001)
-    res = duck.execute(reference_queries()[name])
+    res = duck.execute(job_statements()[name])
     assert list(df.columns) == [d[0] for d in res.description]
     got, expected = _rows(df.collect()), _rows(res.fetchall())
     assert len(got) == len(expected)
