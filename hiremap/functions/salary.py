@@ -43,12 +43,14 @@ def normalized_salary_text(c: Column | str) -> Column:
 
 def salary_period(t: Column) -> Column:
     """'hour', 'month', 'year' or null, from normalised text."""
+    # Plain words are found with substring tests, which generate far less code than
+    # regular expressions in wide projections.
     without_payments = F.regexp_replace(t, _PAYMENTS, " ")
     return (
-        F.when(t.rlike("horaire|heure"), F.lit("hour"))
-        .when(t.rlike("mensuel") | without_payments.rlike("mois"), F.lit("month"))
+        F.when(t.contains("horaire") | t.contains("heure"), F.lit("hour"))
+        .when(t.contains("mensuel") | without_payments.contains("mois"), F.lit("month"))
         .when(
-            t.rlike("annuel") | t.rlike("\\ban\\b") | t.rlike("[0-9]\\s*k(?![a-z])"),
+            t.contains("annuel") | t.rlike("\\ban\\b|[0-9]\\s*k(?![a-z])"),
             F.lit("year"),
         )
     )
@@ -65,10 +67,9 @@ def salary_struct(c: Column | str) -> Column:
 
 
 def _annual(t: Column, period: Column) -> Column:
-    payments = F.when(
-        t.rlike(_PAYMENTS), F.regexp_extract(t, _PAYMENTS, 1).try_cast("int")
-    ).otherwise(F.lit(DEFAULT_PAYMENTS))
-    has_currency = t.rlike("€|euro")
+    n = F.regexp_extract(t, _PAYMENTS, 1)
+    payments = F.when(n != "", n.try_cast("int")).otherwise(F.lit(DEFAULT_PAYMENTS))
+    has_currency = t.contains("€") | t.contains("euro")
     # No match extracts '', which the cast turns into null.
     first = F.regexp_extract(t, _NUMBER, 1).try_cast(_AMOUNT_TYPE)
     upper_pattern = "(?:à|-|\\bet\\b)\\s*" + _NUMBER

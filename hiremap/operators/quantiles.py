@@ -35,18 +35,18 @@ def exact_percentiles(
     if len(names) != len(probs) or any(not 0.0 <= p <= 1.0 for p in probs):
         raise ValueError("one name per probability, each probability in [0, 1]")
     v = F.col(value).cast("double")
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*groups, v.alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
+    # Nulls are counted with weight 0 instead of being filtered out first: a filter on
+    # a computed column would be pushed down and inlined into the plan that computes
+    # it, duplicating that whole expression.
+    counts = df.groupBy(*groups, v.alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
+    weight = F.when(F.col("_v").isNotNull(), F.col("_rows")).otherwise(F.lit(0))
     order = Window.partitionBy(*groups).orderBy("_v")
     ranked = counts.select(
         *groups,
         "_v",
-        "_c",
-        F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
+        weight.alias("_c"),
+        F.sum(weight).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
+        F.sum(weight).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
     )
 
     def at_rank(r: Column) -> Column:
@@ -59,7 +59,7 @@ def exact_percentiles(
         picks.append(at_rank(F.floor(pos)).alias(f"_lo{i}"))
         picks.append(at_rank(F.ceil(pos)).alias(f"_hi{i}"))
         picks.append(F.max(pos).alias(f"_pos{i}"))
-    per_group = ranked.groupBy(*groups).agg(*picks)
+    per_group = ranked.groupBy(*groups).agg(*picks).where(F.col("n") > 0)
 
     out = [*groups, "n", "minimum", "maximum"]
     for i, name in enumerate(names):

@@ -114,10 +114,12 @@ def salary_histogram(detail: DataFrame, width: float = 5000) -> DataFrame:
         raise ValueError("width must be positive")
     w = F.lit(float(width))
     bin_min = (F.floor(F.col(SALARY) / w) * w).cast("double")
+    # Offers without a salary fall in the null bin, whose count of salaries is 0; the
+    # test runs on aggregated rows, so it is not inlined into the detail plan.
     return (
-        detail.where(F.col(SALARY).isNotNull())
-        .groupBy(bin_min.alias("bin_min"))
-        .agg(F.count(F.lit(1)).alias("n_offres"))
+        detail.groupBy(bin_min.alias("bin_min"))
+        .agg(F.count(SALARY).alias("n_offres"))
+        .where(F.col("n_offres") > 0)
     )
 
 
@@ -139,11 +141,7 @@ def salary_boxplot(
     pairs = F.array(
         *[F.struct(F.lit(name).alias("dimension"), F.col(col).cast("string").alias("valeur")) for name, col in chosen]
     )
-    long = (
-        detail.where(F.col(SALARY).isNotNull())
-        .select(F.explode(pairs).alias("d"), SALARY)
-        .select("d.dimension", "d.valeur", SALARY)
-    )
+    long = detail.select(F.explode(pairs).alias("d"), SALARY).select("d.dimension", "d.valeur", SALARY)
     stats = exact_percentiles(long, ["dimension", "valeur"], SALARY, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     return stats.select("dimension", "valeur", "n", "minimum", "q1", "median", "q3", "maximum")
 
@@ -156,10 +154,8 @@ def median_salary_breakdown(detail: DataFrame) -> DataFrame:
         F.struct(F.lit("sector").alias("niveau"), none.alias("code_region"), F.col("code_naf").alias("code_naf")),
         F.struct(F.lit("total").alias("niveau"), none.alias("code_region"), none.alias("code_naf")),
     )
-    long = (
-        detail.where(F.col(SALARY).isNotNull())
-        .select(F.explode(levels).alias("l"), SALARY)
-        .select("l.niveau", "l.code_region", "l.code_naf", SALARY)
+    long = detail.select(F.explode(levels).alias("l"), SALARY).select(
+        "l.niveau", "l.code_region", "l.code_naf", SALARY
     )
     stats = exact_percentiles(long, ["niveau", "code_region", "code_naf"], SALARY, [0.5], ["salaire_median"])
     return stats.select("niveau", "code_region", "code_naf", "n", "salaire_median")
@@ -173,12 +169,12 @@ def approx_salary_quantiles(detail: DataFrame, accuracy: int = 10_000) -> DataFr
     """
     probs = [k / 10 for k in range(1, 10)]
     agg = (
-        detail.where(F.col(SALARY).isNotNull())
-        .groupBy("code_region")
+        detail.groupBy("code_region")
         .agg(
-            F.count(F.lit(1)).alias("n"),
+            F.count(SALARY).alias("n"),
             F.percentile_approx(SALARY, probs, accuracy).alias("q"),
         )
+        .where(F.col("n") > 0)
     )
     return agg.select("code_region", "n", F.posexplode("q").alias("pos", "value")).select(
         "code_region", (F.col("pos") + 1).cast("int").alias("k"), "n", F.col("value").cast("double").alias("value")
