@@ -59,3 +59,29 @@ def test_join_on_groups_matches_null_keys(spark):
     right = spark.createDataFrame([(None, 10), ("a", 20)], "g string, y int")
     got = [tuple(r) for r in join_on_groups(left, right, ["g"]).collect()]
     assert len(got) == 2 and set(got) == {(None, 1, 10), ("a", 2, 20)}
+
+
+def test_approx_deciles_stay_within_one_percent_of_exact_rank(spark):
+    from hiremap.plans.dashboard import approx_salary_quantiles
+
+    rng = random.Random(11)
+    rows = [("11", float(rng.randint(20, 90) * 1000)) for _ in range(3000)]
+    rows += [("84", float(rng.gauss(45000, 8000))) for _ in range(700)]
+    rows += [(None, 30000.0), (None, 50000.0), ("93", None), ("93", None)]
+    detail = spark.createDataFrame(rows, "code_region string, salaire_annuel double")
+    got = approx_salary_quantiles(detail).collect()
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert {(r["code_region"], r["k"]) for r in got} == {(g, k) for g in groups for k in range(1, 10)}
+    for r in got:
+        values = sorted(groups[r["code_region"]])
+        n = len(values)
+        assert r["n"] == n
+        exact_rank = math.ceil(r["k"] * n / 10)
+        # 1-based ranks the returned value occupies among the sorted salaries.
+        lo = values.index(r["value"]) + 1
+        hi = n - values[::-1].index(r["value"])
+        tol = 0.01 * n
+        assert lo - tol <= exact_rank <= hi + tol, (r, exact_rank, lo, hi)
