@@ -478,6 +478,8 @@ top_sectors = _over_detail(dashboard.top_sectors)
 top_employers_by_region = _over_detail(dashboard.top_employers_by_region)
 monthly_offers_by_region = _over_detail(dashboard.monthly_offers_by_region)
 offers_by_commune_map = _over_detail(dashboard.offers_by_commune_map)
+offers_by_occupation = _over_detail(dashboard.offers_by_occupation)
+salary_by_company_size = _over_detail(dashboard.salary_by_company_size)
 
 
 def salary_histogram(spark: SparkSession, tables_dir: str, width: float = DEFAULT_HISTOGRAM_WIDTH) -> DataFrame:

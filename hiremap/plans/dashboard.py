@@ -108,6 +108,24 @@ def legal_category_mix(detail: DataFrame) -> DataFrame:
     return share_by(detail, "categorie_juridique")
 
 
+def salary_by(detail: DataFrame, column: str) -> DataFrame:
+    """Offers, offers with a salary, share of all offers and median salary per value of ``column``."""
+    counts = detail.groupBy(column).agg(
+        F.count(F.lit(1)).alias("n_offres"), F.count(SALARY).alias("n_avec_salaire")
+    )
+    return _with_median(_with_share(counts), detail, [column]).select(
+        column, "n_offres", "part", "n_avec_salaire", "salaire_median"
+    )
+
+
+def offers_by_occupation(detail: DataFrame) -> DataFrame:
+    return salary_by(detail, "code_rome")
+
+
+def salary_by_company_size(detail: DataFrame) -> DataFrame:
+    return salary_by(detail, "tranche_effectifs")
+
+
 def salary_histogram(detail: DataFrame, width: float = 5000) -> DataFrame:
     """Offers per salary bin ``[k * width, (k + 1) * width)``; empty bins are absent."""
     if width <= 0:

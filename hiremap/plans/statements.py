@@ -711,6 +711,20 @@ from st a join st b on a.siret = b.siret and b.i = a.i + 1
 where a.etat is distinct from b.etat or a.naf is distinct from b.naf
 """
 
+def _salary_by(col: str) -> str:
+    return _over_detail(
+        f"""
+select {col}, count(*) as n_offres, count(*) / sum(count(*)) over () as part,
+       count(salaire_annuel) as n_avec_salaire, median(salaire_annuel) as salaire_median
+from detail group by {col}
+"""
+    )
+
+
+OFFERS_BY_OCCUPATION = _salary_by("code_rome")
+SALARY_BY_COMPANY_SIZE = _salary_by("tranche_effectifs")
+
+
 # Job name -> statement of its result.
 JOB_STATEMENTS = {
     "stage_offers": STAGE_OFFERS,
@@ -781,6 +795,8 @@ JOB_STATEMENTS = {
     "ingest_new_offer_files": STAGE_OFFERS,
     "write_clustered_detail": CLUSTERED_DETAIL,
     "fuzzy_company_match": FUZZY_COMPANY_MATCH,
+    "offers_by_occupation": OFFERS_BY_OCCUPATION,
+    "salary_by_company_size": SALARY_BY_COMPANY_SIZE,
     "offer_lifetimes": OFFER_LIFETIMES,
     "salary_revisions": SALARY_REVISIONS,
     "register_state_changes": REGISTER_STATE_CHANGES,
