@@ -81,6 +81,34 @@ def offers_by_employer(detail: DataFrame) -> DataFrame:
     )
 
 
+def employer_site_concentration(detail: DataFrame) -> DataFrame:
+    """Per legal unit: sites with offers, offers, and the share held by its busiest site.
+
+    Offers are counted per (SIREN, SIRET) first, so the per-company step only sees one
+    row per site; ``site_principal`` is the busiest site, ties to the lowest SIRET.
+    """
+    per_site = (
+        detail.where(F.col("siren").isNotNull())
+        .groupBy("siren", "siret")
+        .agg(F.max("denomination").alias("denomination"), F.count(F.lit(1)).alias("n"))
+    )
+    agg = per_site.groupBy("siren").agg(
+        F.max("denomination").alias("denomination"),
+        F.count(F.lit(1)).alias("n_sites"),
+        F.sum("n").alias("n_offres"),
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("siret"))).alias("_busiest"),
+    )
+    return agg.select(
+        "siren",
+        "denomination",
+        "n_sites",
+        "n_offres",
+        F.col("_busiest.siret").alias("site_principal"),
+        (-F.col("_busiest.neg_n")).alias("n_offres_site_principal"),
+        ((-F.col("_busiest.neg_n")) / F.col("n_offres")).alias("part_site_principal"),
+    )
+
+
 def coverage_kpis(detail: DataFrame) -> DataFrame:
     return detail.agg(
         F.count(F.lit(1)).alias("n_offres"),

@@ -725,6 +725,23 @@ OFFERS_BY_OCCUPATION = _salary_by("code_rome")
 SALARY_BY_COMPANY_SIZE = _salary_by("tranche_effectifs")
 
 
+EMPLOYER_SITE_CONCENTRATION = _over_detail(
+    """
+, per_site as (
+  select siren, siret, max(denomination) as denomination, count(*) as n
+  from detail where siren is not null group by siren, siret
+), ranked as (
+  select *, row_number() over (partition by siren order by n desc, siret asc nulls first) as rn,
+         count(*) over (partition by siren) as n_sites, sum(n) over (partition by siren) as n_offres,
+         max(denomination) over (partition by siren) as denom
+  from per_site
+)
+select siren, denom as denomination, n_sites, n_offres::BIGINT as n_offres, siret as site_principal,
+       n as n_offres_site_principal, n / n_offres as part_site_principal
+from ranked where rn = 1
+"""
+)
+
 # Job name -> statement of its result.
 JOB_STATEMENTS = {
     "stage_offers": STAGE_OFFERS,
@@ -796,6 +813,7 @@ JOB_STATEMENTS = {
     "write_clustered_detail": CLUSTERED_DETAIL,
     "fuzzy_company_match": FUZZY_COMPANY_MATCH,
     "offers_by_occupation": OFFERS_BY_OCCUPATION,
+    "employer_site_concentration": EMPLOYER_SITE_CONCENTRATION,
     "salary_by_company_size": SALARY_BY_COMPANY_SIZE,
     "offer_lifetimes": OFFER_LIFETIMES,
     "salary_revisions": SALARY_REVISIONS,
