@@ -3,10 +3,10 @@
 * ``bounded_broadcast`` broadcasts a side only after proving that it holds at most a
   given number of rows; beyond that bound the planner and adaptive execution pick
   a shuffle join.
-* ``left_join_keyed`` keeps rows whose key is null or empty out of the shuffle:
-  such keys can never match, and hashing them would pile them all into one task.
-  Rows with a real key go through an ordinary equi-join, where adaptive skew
-  handling splits any hot key across several tasks.
+* ``left_join_keyed`` salts rows whose key is null or empty: such keys can never
+  match, and hashing them as they are would pile them all into one task. Rows with
+  a real key go through the same equi-join, where adaptive skew handling splits any
+  hot key across several tasks.
 """
 
 from __future__ import annotations
@@ -41,25 +41,47 @@ def left_join_keyed(
     right: DataFrame,
     on: str | Sequence[str],
     right_columns: Sequence[str] | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Left outer equi-join in which rows with a blank key skip the shuffle.
+    """Left outer equi-join that spreads rows with a blank key over all tasks.
 
-    ``right`` should hold only rows with non-blank keys; its non-key columns must not
-    clash with ``left``'s. Left rows whose key is blank are returned once with nulls
-    on the right, exactly as an outer join would give them.
+    A null or empty key can never match, but hashing it would send every such row
+    to one task (a large share of offers has no SIRET). Such rows get a salt, a hash
+    of the row, in place of the key, plus a flag that is true only on the left, so
+    they still cannot match and come back once with nulls on the right. It is one
+    join over one read of ``left``: nothing is split and unioned back, so the plan
+    that produces ``left`` runs once.
+
+    ``spread_by`` names the left columns hashed into the salt (all columns by
+    default); a cheap, varied column such as a row id keeps the salt small when the
+    optimizer copies the key expression into inferred filters. ``right`` should hold
+    only rows with non-blank keys (others are dropped); its non-key columns must not
+    clash with ``left``'s.
     """
     keys = [on] if isinstance(on, str) else list(on)
     extra = [c for c in (right_columns or right.columns) if c not in keys]
-    right = right.select(*keys, *extra)
     blank = None
     for k in keys:
         cond = blank_key(F.col(k))
         blank = cond if blank is None else (blank | cond)
-    has_key = left.where(~blank)
-    no_key = left.where(blank)
-    joined = has_key.join(right, keys, "left")
-    types = dict(right.dtypes)
-    padded = no_key.select(
-        *left.columns, *[F.lit(None).cast(types[c]).alias(c) for c in extra]
+    salt = F.concat(F.lit("#"), F.xxhash64(*[F.col(c) for c in (spread_by or left.columns)]).cast("string"))
+    left_keyed = left.select(
+        *left.columns,
+        blank.alias("_blank"),
+        *[
+            (F.when(blank, salt if i == 0 else F.lit(None)).otherwise(F.col(k).cast("string"))).alias(f"_jk{i}")
+            for i, k in enumerate(keys)
+        ],
+    )
+    right_blank = None
+    for k in keys:
+        cond = blank_key(F.col(k))
+        right_blank = cond if right_blank is None else (right_blank | cond)
+    right_keyed = right.where(~right_blank).select(
+        F.lit(False).alias("_blank"),
+        *[F.col(k).cast("string").alias(f"_jk{i}") for i, k in enumerate(keys)],
+        *extra,
     )
-    return joined.select(*left.columns, *extra).unionByName(padded)
+    join_cols = ["_blank", *[f"_jk{i}" for i in range(len(keys))]]
+    joined = left_keyed.join(right_keyed, join_cols, "left")
+    return joined.select(*left.columns, *extra)

@@ -23,14 +23,20 @@ def exact_percentiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str] | None = None,
+    carry_max: Sequence[str] = (),
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """Per group: ``n`` (non-null values), ``minimum``, ``maximum`` and one column per probability.
+    """Per group: counts, mean, extremes and one column per probability, in one pass.
 
-    Nulls in ``value`` are ignored; a null group key forms its own group. Groups with
-    no non-null value are absent. Column ``names[i]`` holds percentile ``probs[i]``
-    (default ``p0``, ``p1``, ...).
+    Returns the group keys, ``n_rows`` (all rows), ``n`` (non-null values),
+    ``mean``, ``minimum``, ``maximum``, the greatest value of each ``carry_max``
+    column over the group's rows, and column ``names[i]`` holding percentile
+    ``probs[i]`` (default ``p0``, ``p1``, ...). Nulls in ``value`` are ignored by
+    the statistics; a null group key forms its own group. Groups with no non-null
+    value are dropped unless ``keep_empty``, in which case their statistics are null.
     """
     groups = list(groups)
+    carry_max = list(carry_max)
     names = list(names) if names is not None else [f"p{i}" for i in range(len(probs))]
     if len(names) != len(probs) or any(not 0.0 <= p <= 1.0 for p in probs):
         raise ValueError("one name per probability, each probability in [0, 1]")
@@ -38,12 +44,16 @@ def exact_percentiles(
     # Nulls are counted with weight 0 instead of being filtered out first: a filter on
     # a computed column would be pushed down and inlined into the plan that computes
     # it, duplicating that whole expression.
-    counts = df.groupBy(*groups, v.alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = df.groupBy(*groups, v.alias("_v")).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.max(c).alias(c) for c in carry_max]
+    )
     weight = F.when(F.col("_v").isNotNull(), F.col("_rows")).otherwise(F.lit(0))
     order = Window.partitionBy(*groups).orderBy("_v")
     ranked = counts.select(
         *groups,
+        *carry_max,
         "_v",
+        "_rows",
         weight.alias("_c"),
         F.sum(weight).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
         F.sum(weight).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
@@ -53,20 +63,37 @@ def exact_percentiles(
         covers = (F.col("_cum") - F.col("_c") <= r) & (r < F.col("_cum"))
         return F.max(F.when(covers, F.col("_v")))
 
-    picks = [F.max("_n").alias("n"), F.min("_v").alias("minimum"), F.max("_v").alias("maximum")]
+    picks = [
+        F.sum("_rows").alias("n_rows"),
+        F.max("_n").alias("n"),
+        F.sum(F.col("_v") * F.col("_c")).alias("_sum"),
+        F.min("_v").alias("minimum"),
+        F.max("_v").alias("maximum"),
+        *[F.max(c).alias(c) for c in carry_max],
+    ]
     for i, p in enumerate(probs):
         pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
         picks.append(at_rank(F.floor(pos)).alias(f"_lo{i}"))
         picks.append(at_rank(F.ceil(pos)).alias(f"_hi{i}"))
         picks.append(F.max(pos).alias(f"_pos{i}"))
-    per_group = ranked.groupBy(*groups).agg(*picks).where(F.col("n") > 0)
+    per_group = ranked.groupBy(*groups).agg(*picks)
+    if not keep_empty:
+        per_group = per_group.where(F.col("n") > 0)
 
-    out = [*groups, "n", "minimum", "maximum"]
+    out = [
+        *groups,
+        "n_rows",
+        "n",
+        F.when(F.col("n") > 0, F.col("_sum") / F.col("n")).alias("mean"),
+        "minimum",
+        "maximum",
+        *carry_max,
+    ]
     for i, name in enumerate(names):
         lo, hi, pos = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_pos{i}")
         lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
         interpolated = (hi_rank - pos) * lo + (pos - lo_rank) * hi
-        out.append(F.when(lo_rank == hi_rank, lo).otherwise(interpolated).alias(name))
+        out.append(F.when(F.col("n") > 0, F.when(lo_rank == hi_rank, lo).otherwise(interpolated)).alias(name))
     return per_group.select(*out)
 
 

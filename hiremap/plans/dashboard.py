@@ -34,13 +34,15 @@ def _with_share(counts: DataFrame, n: str = "n_offres") -> DataFrame:
     return counts.withColumn("part", F.col(n) / total)
 
 
+def _salary_stats(detail: DataFrame, groups: Sequence[str], carry_max: Sequence[str] = ()) -> DataFrame:
+    """Offer count, salary count, mean and exact median per group, in one pass."""
+    return exact_percentiles(
+        detail, groups, SALARY, [0.5], ["salaire_median"], carry_max=carry_max, keep_empty=True
+    ).withColumnsRenamed({"n_rows": "n_offres", "n": "n_avec_salaire", "mean": "salaire_moyen"})
+
+
 def offers_by_department(detail: DataFrame) -> DataFrame:
-    counts = detail.groupBy("code_departement").agg(
-        F.max("departement").alias("departement"),
-        F.count(F.lit(1)).alias("n_offres"),
-        F.avg(SALARY).alias("salaire_moyen"),
-    )
-    return _with_median(counts, detail, ["code_departement"]).select(
+    return _salary_stats(detail, ["code_departement"], ["departement"]).select(
         "code_departement", "departement", "n_offres", "salaire_moyen", "salaire_median"
     )
 
@@ -52,12 +54,7 @@ def offers_by_sector(detail: DataFrame) -> DataFrame:
 
 
 def offers_by_month(detail: DataFrame) -> DataFrame:
-    counts = detail.groupBy("mois").agg(
-        F.count(F.lit(1)).alias("n_offres"),
-        F.count(SALARY).alias("n_avec_salaire"),
-        F.avg(SALARY).alias("salaire_moyen"),
-    )
-    return _with_median(counts, detail, ["mois"]).select(
+    return _salary_stats(detail, ["mois"]).select(
         "mois", "n_offres", "n_avec_salaire", "salaire_moyen", "salaire_median"
     )
 
@@ -138,12 +135,8 @@ def legal_category_mix(detail: DataFrame) -> DataFrame:
 
 def salary_by(detail: DataFrame, column: str) -> DataFrame:
     """Offers, offers with a salary, share of all offers and median salary per value of ``column``."""
-    counts = detail.groupBy(column).agg(
-        F.count(F.lit(1)).alias("n_offres"), F.count(SALARY).alias("n_avec_salaire")
-    )
-    return _with_median(_with_share(counts), detail, [column]).select(
-        column, "n_offres", "part", "n_avec_salaire", "salaire_median"
-    )
+    stats = _salary_stats(detail, [column])
+    return _with_share(stats).select(column, "n_offres", "part", "n_avec_salaire", "salaire_median")
 
 
 def offers_by_occupation(detail: DataFrame) -> DataFrame:
@@ -299,22 +292,13 @@ def top_employers_by_region(detail: DataFrame, k: int = 5) -> DataFrame:
 
 
 def monthly_offers_by_region(detail: DataFrame) -> DataFrame:
-    counts = detail.groupBy("code_region", "mois").agg(F.count(F.lit(1)).alias("n_offres"))
-    return _with_median(counts, detail, ["code_region", "mois"]).select(
-        "code_region", "mois", "n_offres", "salaire_median"
-    )
+    return _salary_stats(detail, ["code_region", "mois"]).select("code_region", "mois", "n_offres", "salaire_median")
 
 
 def offers_by_commune_map(detail: DataFrame) -> DataFrame:
     located = detail.where(F.col("has_geo_match"))
-    counts = located.groupBy("code_commune").agg(
-        F.max("commune").alias("commune"),
-        F.max("code_departement").alias("code_departement"),
-        F.max("latitude").alias("latitude"),
-        F.max("longitude").alias("longitude"),
-        F.count(F.lit(1)).alias("n_offres"),
-    )
-    return _with_median(counts, located, ["code_commune"]).select(
+    carried = ["commune", "code_departement", "latitude", "longitude"]
+    return _salary_stats(located, ["code_commune"], carried).select(
         "code_commune", "commune", "code_departement", "latitude", "longitude", "n_offres", "salaire_median"
     )
 

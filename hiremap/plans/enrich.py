@@ -4,7 +4,8 @@ Join plan, chosen for a large offer table and a register of millions of sites:
 
 * sites and legal units are joined first, on the register side (``companies``),
   so the offer table is shuffled once, on SIRET, instead of twice;
-* offers with no SIRET (a large share) skip that shuffle altogether, see
+* offers with no SIRET (a large share) cannot match; they are salted by offer id
+  so they spread over all tasks of that shuffle instead of piling into one, see
   ``left_join_keyed``; a hot SIRET is left to adaptive skew-join splitting;
 * the geography and label references are broadcast after their size is checked,
   so attaching them costs no shuffle.
@@ -75,7 +76,7 @@ def enrich_offers_as_coded(offers: DataFrame, sites: DataFrame, communes: DataFr
     ``region`` follows the workplace postal code.
     """
     s = sites.select("siret", "siren", "code_naf", F.col("commune").alias("site_commune"))
-    with_site = left_join_keyed(offers, s, "siret")
+    with_site = left_join_keyed(offers, s, "siret", spread_by=["offre_id"])
     g = bounded_broadcast(
         communes.select(
             F.col("code_postal").alias("geo_code_postal"),
@@ -113,14 +114,14 @@ def companies(sites: DataFrame, units: DataFrame) -> DataFrame:
     s = sites.select(
         "siret", "siren", F.lit(True).alias("has_siret_match")
     )
-    return left_join_keyed(s, u, "siren")
+    return left_join_keyed(s, u, "siren", spread_by=["siret"])
 
 
 def offers_with_company(offers: DataFrame, sites: DataFrame, units: DataFrame) -> DataFrame:
     """Each staged offer with its employer; ``has_siret_match`` is never null."""
     comp = companies(sites, units)
     o = offers.select("offre_id", "siret")
-    joined = left_join_keyed(o, comp, "siret")
+    joined = left_join_keyed(o, comp, "siret", spread_by=["offre_id"])
     return joined.select(
         "offre_id",
         "siret",
@@ -222,7 +223,7 @@ def offer_detail(
         "salaire_annuel_min",
         "salaire_annuel_max",
     )
-    with_company = left_join_keyed(o, comp, "siret")
+    with_company = left_join_keyed(o, comp, "siret", spread_by=["offre_id"])
     with_geo = with_company.join(geo, "code_commune", "left")
     with_label = with_geo.join(lab, "code_naf", "left")
     salary_mean = F.when(
