@@ -25,6 +25,7 @@ def exact_percentiles(
     names: Sequence[str] | None = None,
     carry_max: Sequence[str] = (),
     keep_empty: bool = False,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group: counts, mean, extremes and one column per probability, in one pass.
 
@@ -34,6 +35,8 @@ def exact_percentiles(
     ``probs[i]`` (default ``p0``, ``p1``, ...). Nulls in ``value`` are ignored by
     the statistics; a null group key forms its own group. Groups with no non-null
     value are dropped unless ``keep_empty``, in which case their statistics are null.
+    ``weight`` names a column of row multiplicities, for input that is already
+    counted per value (each row then stands for that many rows).
     """
     groups = list(groups)
     carry_max = list(carry_max)
@@ -44,8 +47,9 @@ def exact_percentiles(
     # Nulls are counted with weight 0 instead of being filtered out first: a filter on
     # a computed column would be pushed down and inlined into the plan that computes
     # it, duplicating that whole expression.
+    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
     counts = df.groupBy(*groups, v.alias("_v")).agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.max(c).alias(c) for c in carry_max]
+        rows.alias("_rows"), *[F.max(c).alias(c) for c in carry_max]
     )
     weight = F.when(F.col("_v").isNotNull(), F.col("_rows")).otherwise(F.lit(0))
     order = Window.partitionBy(*groups).orderBy("_v")
@@ -95,10 +99,3 @@ def exact_percentiles(
         interpolated = (hi_rank - pos) * lo + (pos - lo_rank) * hi
         out.append(F.when(F.col("n") > 0, F.when(lo_rank == hi_rank, lo).otherwise(interpolated)).alias(name))
     return per_group.select(*out)
-
-
-def join_on_groups(left: DataFrame, right: DataFrame, groups: Sequence[str], how: str = "left") -> DataFrame:
-    """Join two per-group results on their group keys, a null key matching a null key."""
-    r = right.select(*[F.col(g).alias(f"_g_{g}") for g in groups], *[c for c in right.columns if c not in groups])
-    cond = [left[g].eqNullSafe(r[f"_g_{g}"]) for g in groups]
-    return left.join(r, cond, how).drop(*[f"_g_{g}" for g in groups])

@@ -17,17 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiremap.operators.quantiles import exact_percentiles, join_on_groups
+from hiremap.operators.quantiles import exact_percentiles
 
 SALARY = "salaire_annuel"
 
 
-def _with_median(counts: DataFrame, detail: DataFrame, groups: Sequence[str], name: str = "salaire_median") -> DataFrame:
-    """Add the exact median salary of each group of ``counts`` (null when it has none)."""
-    medians = exact_percentiles(detail, groups, SALARY, [0.5], [name]).select(*groups, name)
-    return join_on_groups(counts, medians, groups)
-
-
 def _with_share(counts: DataFrame, n: str = "n_offres") -> DataFrame:
     """Add ``part`` = n / total over a small, already aggregated table."""
     total = F.sum(n).over(Window.partitionBy())
@@ -66,14 +60,25 @@ def offers_by_region(detail: DataFrame) -> DataFrame:
 
 
 def offers_by_employer(detail: DataFrame) -> DataFrame:
-    hiring = detail.where(F.col("siren").isNotNull())
-    counts = hiring.groupBy("siren").agg(
+    """Offers, sites, departments and median salary per legal unit.
+
+    The detail is first counted per (SIREN, SIRET, department, salary); the distinct
+    counts and the median are both computed from that one aggregate, so the detail
+    plan runs once and the two branches share its shuffle.
+    """
+    base = (
+        detail.where(F.col("siren").isNotNull())
+        .groupBy("siren", "siret", "code_departement", SALARY)
+        .agg(F.max("denomination").alias("denomination"), F.count(F.lit(1)).alias("n"))
+    )
+    counts = base.groupBy("siren").agg(
         F.max("denomination").alias("denomination"),
-        F.count(F.lit(1)).alias("n_offres"),
+        F.sum("n").alias("n_offres"),
         F.count_distinct("siret").alias("n_sites"),
         F.count_distinct("code_departement").alias("n_departements"),
     )
-    return _with_median(counts, hiring, ["siren"]).select(
+    medians = exact_percentiles(base, ["siren"], SALARY, [0.5], ["salaire_median"], keep_empty=True, weight="n")
+    return counts.join(medians.select("siren", "salaire_median"), "siren", "left").select(
         "siren", "denomination", "n_offres", "n_sites", "n_departements", "salaire_median"
     )
 

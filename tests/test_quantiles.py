@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from hiremap.operators.quantiles import exact_percentiles, join_on_groups
+from hiremap.operators.quantiles import exact_percentiles
 
 
 def _rows():
@@ -54,13 +54,6 @@ def test_agrees_with_spark_median(spark):
             assert math.isclose(ours[g], m, rel_tol=1e-12)
 
 
-def test_join_on_groups_matches_null_keys(spark):
-    left = spark.createDataFrame([(None, 1), ("a", 2)], "g string, x int")
-    right = spark.createDataFrame([(None, 10), ("a", 20)], "g string, y int")
-    got = [tuple(r) for r in join_on_groups(left, right, ["g"]).collect()]
-    assert len(got) == 2 and set(got) == {(None, 1, 10), ("a", 2, 20)}
-
-
 def test_approx_deciles_stay_within_one_percent_of_exact_rank(spark):
     from hiremap.plans.dashboard import approx_salary_quantiles
 
@@ -85,3 +78,19 @@ def test_approx_deciles_stay_within_one_percent_of_exact_rank(spark):
         hi = n - values[::-1].index(r["value"])
         tol = 0.01 * n
         assert lo - tol <= exact_rank <= hi + tol, (r, exact_rank, lo, hi)
+
+
+def test_weighted_rows_equal_repeated_rows(spark):
+    rows = _rows()
+    counted = {}
+    for g, v in rows:
+        counted[(g, v)] = counted.get((g, v), 0) + 1
+    weighted = spark.createDataFrame([(g, v, n) for (g, v), n in counted.items()], "g string, v double, n long")
+    plain = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.25, 0.5, 0.75]
+    a = {r["g"]: tuple(r) for r in exact_percentiles(plain, ["g"], "v", probs, keep_empty=True).collect()}
+    b = {r["g"]: tuple(r) for r in exact_percentiles(weighted, ["g"], "v", probs, keep_empty=True, weight="n").collect()}
+    assert a.keys() == b.keys() and "empty" in a
+    for g in a:
+        for x, y in zip(a[g], b[g]):
+            assert x == y or (isinstance(x, float) and math.isclose(x, y, rel_tol=1e-12))
