@@ -6,7 +6,6 @@ import unicodedata
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from hiremap.functions import (
     canonical_code,
