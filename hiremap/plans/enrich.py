@@ -70,8 +70,9 @@ DETAIL_COLUMNS = (
 def enrich_offers_as_coded(offers: DataFrame, sites: DataFrame, communes: DataFrame) -> DataFrame:
     """Staged offers left-joined to staged sites by SIRET and to communes by postal code.
 
-    Repeated sites and postal codes shared by several communes multiply rows, as in
-    the original model; blank keys never match. ``siret`` comes from the offer even
+    Repeated sites and postal codes shared by several communes multiply rows (the
+    published mart keeps that fan-out; count offers with distinct ids); blank keys
+    never match. ``siret`` comes from the offer even
     when unmatched, ``commune`` prefers the employer's (an empty one wins) and
     ``region`` follows the workplace postal code.
     """
