@@ -509,6 +509,12 @@ def salary_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.salary_revisions(_raw(spark, tables_dir).offres)
 
 
+def closed_employer_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers still published by employers whose site closed in the newest snapshot."""
+    r = _raw(spark, tables_dir)
+    return history.closed_employer_offers(_offers_full(r), r.etablissements)
+
+
 def register_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register sites that changed state or industry between consecutive snapshots."""
     return history.register_state_changes(_raw(spark, tables_dir).etablissements)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hiremap.functions import clean_identifier, clean_label, utc_date
 from hiremap.operators.dedupe import keep_first, smallest
 from hiremap.operators.joins import bounded_broadcast
+from hiremap.sources.tables import latest_snapshot
 
 
 def _offer_rows(raw_offers: DataFrame) -> DataFrame:
@@ -125,3 +126,23 @@ def register_state_changes(raw_sites: DataFrame) -> DataFrame:
         "ancien_naf",
         "nouveau_naf",
     )
+
+
+def closed_employer_offers(offers: DataFrame, raw_sites: DataFrame) -> DataFrame:
+    """Staged offers whose employer site is closed in the newest register snapshot.
+
+    ``offers`` is the specified offer staging (one row per offer id). A site is
+    closed when the newest snapshot has a row with state ``'F'`` for its cleaned
+    SIRET and no row with state ``'A'``. Offers without a SIRET, or whose SIRET is
+    not in the newest snapshot, are not reported.
+    """
+    newest = latest_snapshot(raw_sites).select(
+        clean_identifier("siret").alias("siret"), F.trim("etat_administratif").alias("etat")
+    )
+    states = newest.where(F.col("siret").isNotNull() & (F.col("siret") != "")).groupBy("siret").agg(
+        F.count_if(F.col("etat") == "F").alias("n_closed"), F.count_if(F.col("etat") == "A").alias("n_active")
+    )
+    closed = states.where((F.col("n_closed") > 0) & (F.col("n_active") == 0)).select("siret")
+    return offers.join(closed, "siret", "left_semi").select(
+        "offre_id", "siret", "intitule_poste", "date_publication", "run_date"
+    )

@@ -742,6 +742,19 @@ from ranked where rn = 1
 """
 )
 
+CLOSED_EMPLOYER_OFFERS = f"""
+with o as ({STAGE_OFFERS_FULL}),
+newest as (
+  select {_id('siret')} as siret, trim(etat_administratif) as etat from {_latest('etablissements')}
+),
+closed as (
+  select siret from newest where siret <> '' group by siret
+  having count(*) filter (where etat = 'F') > 0 and count(*) filter (where etat = 'A') = 0
+)
+select offre_id, siret, intitule_poste, date_publication, run_date
+from o where siret in (select siret from closed)
+"""
+
 # Job name -> statement of its result.
 JOB_STATEMENTS = {
     "stage_offers": STAGE_OFFERS,
@@ -818,6 +831,7 @@ JOB_STATEMENTS = {
     "offer_lifetimes": OFFER_LIFETIMES,
     "salary_revisions": SALARY_REVISIONS,
     "register_state_changes": REGISTER_STATE_CHANGES,
+    "closed_employer_offers": CLOSED_EMPLOYER_OFFERS,
 }
 
 _CHECK_NAMES = (

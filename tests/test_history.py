@@ -129,3 +129,26 @@ def test_register_state_changes(spark):
         ("11111111100011", D(2024, 11, 1), D(2024, 12, 1), "A", "F", "62.01Z", "62.01Z"),
         ("22222222200022", D(2024, 11, 1), D(2024, 12, 1), "A", "A", "62.01Z", "70.22Z"),
     ]
+
+
+def test_closed_employer_offers(spark):
+    offers = spark.createDataFrame(
+        [
+            ("o1", "11111111100011", "DATA ENGINEER", D(2024, 12, 2), D(2024, 12, 3)),
+            ("o2", "22222222200022", "DATA ANALYST", D(2024, 12, 2), D(2024, 12, 3)),
+            ("o3", "33333333300033", "DATA SCIENTIST", D(2024, 12, 2), D(2024, 12, 3)),
+            ("o4", None, "DATA ENGINEER", D(2024, 12, 2), D(2024, 12, 3)),
+            ("o5", "55555555500055", "DATA ENGINEER", D(2024, 12, 2), D(2024, 12, 3)),
+        ],
+        "offre_id string, siret string, intitule_poste string, date_publication date, run_date date",
+    )
+    # Made-up register rows: site 1 is closed in the newest snapshot; sites 2 and 3
+    # have both an active and a closed row there (not closed); site 5 is closed only
+    # in an older snapshot and absent from the newest one.
+    sites = spark.createDataFrame(SITES + [
+        ("22222222200022", "222222222", "70.22Z", "LYON", "69001", "69381", " F", D(2021, 1, 1), D(2024, 12, 1)),
+        ("33333333300033", "333333333", "62.02A", "NANTES", "44000", "44109", "A", D(2019, 1, 1), D(2024, 12, 1)),
+        ("55555555500055", "555555555", "62.02A", "NANTES", "44000", "44109", "F", D(2019, 1, 1), D(2024, 11, 1)),
+    ], SITE_SCHEMA)
+    got = sorted(r["offre_id"] for r in history.closed_employer_offers(offers, sites).collect())
+    assert got == ["o1"]
