@@ -509,6 +509,11 @@ def salary_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.salary_revisions(_raw(spark, tables_dir).offres)
 
 
+def publication_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after creation offers are first extracted, per department."""
+    return history.publication_delays(_raw(spark, tables_dir).offres)
+
+
 def closed_employer_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers still published by employers whose site closed in the newest snapshot."""
     r = _raw(spark, tables_dir)

@@ -146,3 +146,18 @@ def closed_employer_offers(offers: DataFrame, raw_sites: DataFrame) -> DataFrame
     return offers.join(closed, "siret", "left_semi").select(
         "offre_id", "siret", "intitule_poste", "date_publication", "run_date"
     )
+
+
+def publication_delays(raw_offers: DataFrame) -> DataFrame:
+    """Offers per extract department and delay between creation and first extraction.
+
+    Per department's extracts and cleaned offer id: the first run that saw the offer
+    and its earliest UTC creation date; ``delai_jours`` is the number of days between
+    them (null when the creation time is missing, its own group). ``n_offres`` counts
+    offers, so an offer counts once per department whose extract listed it.
+    """
+    first = _offer_rows(raw_offers).groupBy("departement", "offre_id").agg(
+        F.min("run_date").alias("first_run"), F.min("date_creation").alias("created")
+    )
+    delay = F.datediff("first_run", utc_date("created")).alias("delai_jours")
+    return first.groupBy("departement", delay).agg(F.count(F.lit(1)).alias("n_offres"))

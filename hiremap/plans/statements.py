@@ -755,6 +755,15 @@ select offre_id, siret, intitule_poste, date_publication, run_date
 from o where siret in (select siret from closed)
 """
 
+PUBLICATION_DELAYS = f"""
+with first as (
+  select departement, offre_id, min(run_date) as first_run, min(date_creation) as created
+  from {_CLEAN_OFFER_IDS} group by departement, offre_id
+)
+select departement, (first_run - {_utc_date('created')})::INTEGER as delai_jours, count(*) as n_offres
+from first group by all
+"""
+
 # Job name -> statement of its result.
 JOB_STATEMENTS = {
     "stage_offers": STAGE_OFFERS,
@@ -832,6 +841,7 @@ JOB_STATEMENTS = {
     "salary_revisions": SALARY_REVISIONS,
     "register_state_changes": REGISTER_STATE_CHANGES,
     "closed_employer_offers": CLOSED_EMPLOYER_OFFERS,
+    "publication_delays": PUBLICATION_DELAYS,
 }
 
 _CHECK_NAMES = (

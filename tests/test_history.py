@@ -152,3 +152,25 @@ def test_closed_employer_offers(spark):
     ], SITE_SCHEMA)
     got = sorted(r["offre_id"] for r in history.closed_employer_offers(offers, sites).collect())
     assert got == ["o1"]
+
+
+def test_publication_delays_match_brute_force(spark):
+    first = {}
+    for r in OFFERS:
+        rec = dict(zip(OFFER_RAW_SCHEMA.fieldNames(), r))
+        k = _clean(rec["id_offre"])
+        if not k:
+            continue
+        key = (rec["departement"], k)
+        runs, created = first.get(key, ([], []))
+        runs.append(rec["run_date"])
+        if rec["date_creation"] is not None:
+            created.append(rec["date_creation"])
+        first[key] = (runs, created)
+    expected = {}
+    for (dep, _), (runs, created) in first.items():
+        delay = (min(runs) - min(created).date()).days if created else None
+        expected[(dep, delay)] = expected.get((dep, delay), 0) + 1
+    got = {(r["departement"], r["delai_jours"]): r["n_offres"] for r in history.publication_delays(_offers_df(spark)).collect()}
+    assert got == expected
+    assert got[("75", None)] == 1  # C3 has no creation time
