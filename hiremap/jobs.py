@@ -480,6 +480,7 @@ monthly_offers_by_region = _over_detail(dashboard.monthly_offers_by_region)
 offers_by_commune_map = _over_detail(dashboard.offers_by_commune_map)
 offers_by_occupation = _over_detail(dashboard.offers_by_occupation)
 employer_site_concentration = _over_detail(dashboard.employer_site_concentration)
+contract_mix_by_region = _over_detail(dashboard.contract_mix_by_region)
 salary_by_company_size = _over_detail(dashboard.salary_by_company_size)
 
 

@@ -152,6 +152,17 @@ def salary_by_company_size(detail: DataFrame) -> DataFrame:
     return salary_by(detail, "tranche_effectifs")
 
 
+def contract_mix_by_region(detail: DataFrame) -> DataFrame:
+    """Offers per (region, contract type) and their share within the region.
+
+    Counting first leaves one row per pair, so the per-region total is a window over
+    a few rows per region; null regions and contract types form their own groups.
+    """
+    counts = detail.groupBy("code_region", "type_contrat").agg(F.count(F.lit(1)).alias("n_offres"))
+    total = F.sum("n_offres").over(Window.partitionBy("code_region"))
+    return counts.select("code_region", "type_contrat", "n_offres", (F.col("n_offres") / total).alias("part"))
+
+
 def salary_histogram(detail: DataFrame, width: float = 5000) -> DataFrame:
     """Offers per salary bin ``[k * width, (k + 1) * width)``; empty bins are absent."""
     if width <= 0:

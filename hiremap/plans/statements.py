@@ -764,6 +764,14 @@ select departement, (first_run - {_utc_date('created')})::INTEGER as delai_jours
 from first group by all
 """
 
+CONTRACT_MIX_BY_REGION = _over_detail(
+    """
+select code_region, type_contrat, count(*) as n_offres,
+       count(*) / sum(count(*)) over (partition by code_region) as part
+from detail group by code_region, type_contrat
+"""
+)
+
 # Job name -> statement of its result.
 JOB_STATEMENTS = {
     "stage_offers": STAGE_OFFERS,
@@ -836,6 +844,7 @@ JOB_STATEMENTS = {
     "fuzzy_company_match": FUZZY_COMPANY_MATCH,
     "offers_by_occupation": OFFERS_BY_OCCUPATION,
     "employer_site_concentration": EMPLOYER_SITE_CONCENTRATION,
+    "contract_mix_by_region": CONTRACT_MIX_BY_REGION,
     "salary_by_company_size": SALARY_BY_COMPANY_SIZE,
     "offer_lifetimes": OFFER_LIFETIMES,
     "salary_revisions": SALARY_REVISIONS,
