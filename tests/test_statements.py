@@ -42,19 +42,32 @@ def _same(a, b) -> bool:
     return a == b
 
 
+# The small scale and, when present, the copy of the tables with nulls, repeated rows
+# and repeated keys.
+FOLDERS = ("sf0.001", "odd")
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def duck(data_dir):
+def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for path in glob.glob(os.path.join(data_dir, "sf0.001", "*.parquet")):
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"create view {name} as select * from read_parquet('{path}')")
     return con
 
 
 @pytest.mark.parametrize("name", sorted(job_statements()))
-def test_job_matches_statement(spark, duck, sf0001, name):
-    df = getattr(jobs, name)(spark, sf0001)
+def test_job_matches_statement(spark, duck, folder, name):
+    df = getattr(jobs, name)(spark, folder)
     res = duck.execute(job_statements()[name])
     assert list(df.columns) == [d[0] for d in res.description]
     got, expected = _rows(df.collect()), _rows(res.fetchall())
