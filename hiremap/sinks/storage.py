@@ -2,24 +2,36 @@
 
 Tables produced by jobs go under a shared folder taken from the session's
 ``spark.checkpoint.dir`` (the cluster-wide location every executor can reach), or
-under an explicit root passed by the caller. Nothing here ever deletes data.
+under an explicit root passed by the caller. Only a single-machine session
+(``local`` master) without that setting gets a fresh folder of its own, since all of
+its executors share one file system. Nothing here ever deletes data.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 WORK_SUBDIR = "hiremap"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder.
+
+    Read from the session; when it is unset, a local-mode session gets a new folder
+    (set as its checkpoint folder, so later jobs reuse it) and any other session
+    raises, because a machine-local folder is not shared by a cluster's executors.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        d = sc.getConf().get("spark.checkpoint.dir", None)
+        if not d and sc.master.startswith("local"):
+            d = tempfile.mkdtemp(prefix="run-")
         if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(d)
+            d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
