@@ -16,8 +16,12 @@ import pyarrow as pa
 _PIECE = 1 << 18  # bytes hashed at a time: the running sums then stay in the CPU's cache
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(2024).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Kinds of bytes; a word is a run of one kind, and kind 0 separates words.
+NOT_SPACE = np.ones(256, np.uint8)
+NOT_SPACE[[9, 10, 11, 12, 13, 32]] = 0
+LETTERS = np.zeros(256, np.uint8)
+LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
+LETTERS_AND_SIGNS = np.where(NOT_SPACE & (LETTERS == 0), 2, LETTERS).astype(np.uint8)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -68,17 +72,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def words(texts: pa.Array, separators: np.ndarray = _SPACE) -> Words:
-    """Words of every text, with A-Z read as a-z: runs of bytes that are no separators."""
+def word_borders(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of all texts start and end: runs of bytes of one kind other than 0."""
+    kind = np.zeros(len(data) + 2, np.uint8)
+    kind[1:-1] = kinds[data]
+    edge = kind[1:] != kind[:-1]
+    edge[offsets] = True
+    return np.flatnonzero(edge & (kind[1:] > 0)), np.flatnonzero(edge & (kind[:-1] > 0))
+
+
+def words(texts: pa.Array, kinds: np.ndarray = NOT_SPACE) -> Words:
+    """The words of every text, with A-Z read as a-z."""
     data, offsets = text_bytes(texts)
-    gap = np.ones(len(data) + 1, bool)
-    gap[:-1] = separators[data]
-    begins = np.zeros(len(data) + 1, bool)
-    begins[offsets] = True
-    before = np.ones(len(data) + 1, bool)
-    before[1:] = gap[:-1]
-    starts = np.flatnonzero(~gap & (before | begins))
-    ends = np.flatnonzero(~before & (gap | begins))
+    starts, ends = word_borders(data, offsets, kinds)
     hashes = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):  # pieces end between words
@@ -128,3 +134,18 @@ def batches(batch: pa.RecordBatch, column: str, limit: int = 1 << 23):
 def long_list(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """An Arrow column of lists of longs from one array and the bounds between the lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs of words of any length, each from ``starts`` up to, not with, ``ends``."""
+    up, down = _powers(_BASE, len(hashes) + 1), _powers(pow(_BASE, -1, 1 << 64), len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def character_counts(data: np.ndarray) -> np.ndarray:
+    """How many characters begin before each byte position, the end included."""
+    out = np.zeros(len(data) + 1, np.int64)
+    np.cumsum((data & 0xC0) != 0x80, out=out[1:])
+    return out

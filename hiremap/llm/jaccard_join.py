@@ -90,7 +90,7 @@ def near_copies(
                     [part.column("id"), pa.array(sizes), pa.array(nodes), pa.array(low),
                      long_list(pool, np.concatenate(([0], np.cumsum(taken))))],
                     ["id", "n", "node", "low", "pool"],
-                )
+                )
 
     sets = texts.mapInArrow(summarise, f"id {kind}, n bigint, node bigint, low bigint, pool array<bigint>")
     sets = saved(sets, folder, "sets")
