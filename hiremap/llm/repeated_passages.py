@@ -23,6 +23,7 @@ from hiremap.operators.joins import bounded_broadcast
 
 LEAST_WORDS = 20
 BROADCAST_ROWS = 500_000
+SPAN_ID = "id of the removed spans"  # no column of a documents table has this name
 _STOPS = np.zeros(256, bool)
 _STOPS[[ord(c) for c in "\n\r.!?"]] = True
 
@@ -109,10 +110,10 @@ def remove_repeats(
         .groupBy("id")
         .agg(F.collect_set(F.struct("start", "end")).alias("removed"))
     )
-    spans = saved(spans, folder, "spans").withColumnRenamed("id", "removed_id")
+    spans = saved(spans, folder, "spans").withColumnRenamed("id", SPAN_ID)
     rest = documents.drop("removed")
-    same = rest[id_column].eqNullSafe(F.col("removed_id"))
-    joined = rest.join(bounded_broadcast(spans, BROADCAST_ROWS), same, "left").drop("removed_id")
+    same = rest[id_column].eqNullSafe(F.col(SPAN_ID))
+    joined = rest.join(bounded_broadcast(spans, BROADCAST_ROWS), same, "left").drop(SPAN_ID)
     return _without(joined, text_column)
 
 
