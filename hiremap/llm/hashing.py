@@ -120,7 +120,7 @@ def shingles(found: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     return out, np.where(few, 1, np.maximum(sizes - k + 1, 0))
 
 
-def batches(batch: pa.RecordBatch, column: str, limit: int = 1 << 23):
+def batches(batch: pa.RecordBatch, column: str, limit: int = 1 << 21):
     """Slices of a record batch whose texts have at most ``limit`` bytes together, or one row."""
     column_data = batch.column(column)
     sizes = text_bytes(column_data)[1]
