@@ -7,8 +7,6 @@ rest is packed. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +15,15 @@ from hiremap.llm.jaccard_join import near_copies
 from hiremap.llm.packing import pack
 from hiremap.llm.quality import fit_quality, score_quality
 from hiremap.llm.repeated_passages import remove_repeats
+from hiremap.llm.scratch import saved, shared_folder
 from hiremap.operators.joins import bounded_broadcast
-from hiremap.sinks.storage import checkpoint_root
 
 #: Ids that are broadcast to leave out their documents; more of them are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 
 def _leave_out(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    ids = saved(ids, shared_folder(docs.sparkSession), "left-out")
     return docs.join(bounded_broadcast(ids, BROADCAST_IDS), "doc_id", "left_anti")
 
 
@@ -68,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of tables; each writes its result for the next."""
-    folder = f"{checkpoint_root(spark)}/pipeline-{uuid.uuid4().hex}"
+    folder = shared_folder(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremap.llm.hashing import LETTERS, Words, batches, character_counts, shingles, words
+from hiremap.llm.scratch import texts_of
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -155,7 +156,7 @@ def find_leaks(
     Repeated rows are searched each; other columns are ignored, whatever their names.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = texts_of(documents, id_column, text_column)
     items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).cast("string").alias("text"))
     kinds = texts.schema["id"].dataType.simpleString(), items.schema["item"].dataType.simpleString()
     passes = max(1, math.ceil(1.1 * items.count() / ITEMS))

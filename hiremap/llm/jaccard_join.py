@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hiremap.llm.components import connected_components
 from hiremap.llm.hashing import batches, long_list, shingles, words
-from hiremap.llm.scratch import key_bitmap, saved, shared_folder, slot
+from hiremap.llm.scratch import key_bitmap, saved, shared_folder, slot, texts_of
 
 LONGEST = 3  # shared prefix n-grams that a node may ask for
 VERIFY_COST = 8  # of verifying a candidate, against meeting it once
@@ -73,7 +73,7 @@ def near_copies(
     """
     spark = documents.sparkSession
     folder = shared_folder(spark)
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = texts_of(documents, id_column, text_column)
     kind = texts.schema["id"].dataType.simpleString()
     low_share = 1.1 * (1 - percent / 100) + 0.04
     cut = int(low_share * 2**64) - 2**63 if low_share < 1 else 2**63 - 1
@@ -103,7 +103,7 @@ def near_copies(
     nodes = saved(nodes, folder, "nodes")
     prefixes = saved(_prefixes(nodes, folder, percent, cut), folder, "prefixes")
     links = saved(_links(texts, prefixes, nodes, shingle_words, percent), folder, "links")
-    return _named(sets, connected_components(links, folder)).select(
+    return _named(sets, connected_components(links, folder), folder).select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id"
     )
 
@@ -112,6 +112,8 @@ def _prefixes(nodes: DataFrame, folder: str, percent: int, cut: int) -> DataFram
     """Of each node that shares prefix n-grams: these, how many a partner must share, and its groups."""
     pool = nodes.select("node", F.explode("pool").alias("token"))
     shared = pool.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
+    # Joins of written tables, so that Spark can split the partition of a very common n-gram.
+    shared = saved(shared, folder, "shared")
     of_node = Window.partitionBy("node")
     rare_first = of_node.orderBy(F.col("token") >= cut, "df", "token")
     counted = F.col("token") < cut
@@ -136,6 +138,7 @@ def _prefixes(nodes: DataFrame, folder: str, percent: int, cut: int) -> DataFram
     chosen = hits.withColumn("wanted", wanted).where("at < needed + wanted").select("node", "n", "wanted", "token")
     chosen = saved(chosen, folder, "chosen")
     groups = chosen.groupBy("token").agg(F.count("*").alias("df"), F.min("node").alias("label")).where("df > 1")
+    groups = saved(groups, folder, "groups")
     return (
         chosen.join(groups, "token")
         .groupBy("node")
@@ -218,11 +221,12 @@ def _similar(cell: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def _named(sets: DataFrame, stars: DataFrame) -> DataFrame:
+def _named(sets: DataFrame, stars: DataFrame, folder: str) -> DataFrame:
     """Name each component by its smallest document id."""
     placed = sets.select("id", "n", "node").join(stars, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     names = placed.where("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))
+    names = saved(names, folder, "names")
     return placed.join(names, "component", "left").withColumn(
         "component_id", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
     )

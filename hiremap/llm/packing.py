@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremap.llm.scratch import texts_of
 from hiremap.llm.tokenizing import Tokens, rank_file
 
 LENGTH = 2048
@@ -102,7 +103,7 @@ def pack(
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(rank_file(ranks))
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = texts_of(documents, id_column, text_column)
     kind = rows.schema["id"].dataType
 
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

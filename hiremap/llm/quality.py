@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from hiremap.llm.hashing import LETTERS_AND_SIGNS, batches, words
-from hiremap.llm.scratch import saved, shared_folder
+from hiremap.llm.scratch import saved, shared_folder, small_batches, texts_of
 
 SAMPLE = 20_000
 SLOT_BITS, WIDTH, MARKS = 14, 64, 4  # word slots, width of the vectors, entries of an index vector
@@ -135,7 +135,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_i
         .orderBy(F.xxhash64("id"), "id")
         .limit(sample)
     )
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = texts_of(documents, id_column, text_column)
     # At most ``sample`` pairs of numbers are broadcast.
     rows = saved(texts.join(F.broadcast(chosen), "id"), shared_folder(spark), "labelled")
 
@@ -181,7 +181,7 @@ def score_quality(documents: DataFrame, model: Model, text_column: str = "text")
     A null text is scored as an empty one. An existing column ``score`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    rows = documents.drop("score")
+    rows = small_batches(documents.drop("score"))
     at = rows.columns.index(text_column)
 
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremap.llm.hashing import LETTERS, batches, character_counts, run_hashes, text_bytes, word_borders, words
-from hiremap.llm.scratch import saved, shared_folder
+from hiremap.llm.scratch import saved, shared_folder, texts_of
 from hiremap.operators.joins import bounded_broadcast
 
 LEAST_WORDS = 20
@@ -88,7 +88,7 @@ def remove_repeats(
     """
     spark = documents.sparkSession
     folder = shared_folder(spark)
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = texts_of(documents, id_column, text_column)
     kind = texts.schema["id"].dataType.simpleString()
 
     def hashed(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,9 +101,12 @@ def remove_repeats(
     found = texts.mapInArrow(hashed, f"id {kind}, unit bigint, start bigint, end bigint")
     found = saved(found, folder, "units")
     often = found.groupBy("unit").agg(F.count("*").alias("times")).where("times > 1").select("unit")
+    # Joins of written tables, so that Spark can split the partition of a very common unit.
+    often = saved(often, folder, "often")
     repeated = saved(found.join(often, "unit"), folder, "repeated")
     rank = F.struct(F.isnull("id").alias("unnamed"), "id", "start")
     first = repeated.groupBy("unit").agg(F.min(rank).alias("first"))
+    first = saved(first, folder, "first")
     spans = (
         repeated.join(first, "unit")
         .where(F.isnull("id") | (rank != F.col("first")))

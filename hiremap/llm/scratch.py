@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hiremap.sinks.storage import checkpoint_root
 
+BATCH_ROWS = 1000  # texts are long: Spark's default of 10,000 rows can fill a Python worker
 BITMAP_BITS = 1 << 23
 _BUCKET_BITS = 32768  # of each piece that bitmap_construct_agg makes
 
@@ -25,8 +26,25 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after limiting the Arrow batches of its session to BATCH_ROWS rows."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return df
+
+
+def texts_of(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Only ``id`` and ``text`` of every row, whatever the table's columns are called."""
+    chosen = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    return small_batches(chosen)
+
+
 def saved(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet table and read it back."""
+    """Write ``df`` as a Parquet table and read it back.
+
+    Spark keeps the shuffle files of earlier steps until the driver collects its garbage, by default
+    every half an hour; asking for it here keeps the disks of a long job free.
+    """
+    df.sparkSession.sparkContext._jvm.System.gc()
     path = f"{folder}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
