@@ -29,7 +29,8 @@ HOURS_PER_YEAR = 1820
 DEFAULT_PAYMENTS = 12
 
 _NUMBER = "([0-9]+(?:\\.[0-9]+)?)"
-_PAYMENTS = "sur\\s+([0-9]+)\\s+mois"
+_PAYMENTS = "sur\\s+([0-9]+)(?:\\.[0-9]+)?\\s+mois"
+_THOUSANDS = "[0-9]\\s*k(?=euro|(?![a-z]))"
 _AMOUNT_TYPE = "decimal(24,4)"
 
 
@@ -50,7 +51,7 @@ def salary_period(t: Column) -> Column:
         F.when(t.contains("horaire") | t.contains("heure"), F.lit("hour"))
         .when(t.contains("mensuel") | without_payments.contains("mois"), F.lit("month"))
         .when(
-            t.contains("annuel") | t.rlike("\\ban\\b|[0-9]\\s*k(?![a-z])"),
+            t.contains("annuel") | t.rlike("\\ban\\b|" + _THOUSANDS),
             F.lit("year"),
         )
     )
@@ -74,7 +75,7 @@ def _annual(t: Column, period: Column) -> Column:
     first = F.regexp_extract(t, _NUMBER, 1).try_cast(_AMOUNT_TYPE)
     upper_pattern = "(?:à|-|\\bet\\b)\\s*" + _NUMBER
     second = F.regexp_extract(t, upper_pattern, 1).try_cast(_AMOUNT_TYPE)
-    scale = F.when(t.rlike("[0-9]\\s*k(?![a-z])"), F.lit(1000)).otherwise(F.lit(1))
+    scale = F.when(t.rlike(_THOUSANDS), F.lit(1000)).otherwise(F.lit(1))
     factor = (
         F.when(period == "hour", F.lit(HOURS_PER_YEAR))
         .when(period == "month", payments)

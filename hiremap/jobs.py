@@ -10,6 +10,7 @@ what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,16 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from hiremap.functions import company_name_key
 from hiremap.operators import fuzzy, lifecycle
-from hiremap.plans import checks, costs, dashboard, enrich, history, staging
+from hiremap.plans import checks, costs, dashboard, enrich, history, landing, market, staging
 from hiremap.plans.current_offers import upsert_offers as upsert_offer_rows
 from hiremap.session import tune
 from hiremap.sinks import Warehouse, load_stock_snapshot, work_root, write_clustered, write_run_partition
-from hiremap.sources import flatten_offer_pages, partition_range, read_raw
+from hiremap.sources import partition_range, read_raw
 from hiremap.sources.files import NAF_LABEL_SCHEMA
-from hiremap.sources.tables import latest_snapshot
+from hiremap.sources.pages import read_offer_pages, split_landed
+from hiremap.sources.schemas import OFFER_RAW_SCHEMA
+from hiremap.sources.tables import latest_snapshot, stream_path
+from hiremap.sinks.storage import path_exists
 from hiremap.streaming import offers as offer_streams
 
 # Default parameters of the dashboard and cost jobs.
@@ -177,48 +181,17 @@ def documented_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_offer_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten landed API pages into raw offer rows stored by run date.
 
-    Rows land under ``run_date`` partitions (a rerun replaces only its own dates)
-    and unparsable pages are written to a quarantine table. Returns the landed rows.
+    Rows land under ``run_date`` partitions. A rerun replaces all of its own dates, also those that
+    now have no offers, and no others. Pages that do not parse keep a row that quarantines them
+    (``sources.pages.split_landed``). Returns the offers of this input's run dates.
     """
-    r = _raw(spark, tables_dir)
-    offers, quarantine = flatten_offer_pages(r.offre_pages)
-    root = f"{work_root(spark)}/landing"
-    write_run_partition(offers, f"{root}/offres")
-    write_run_partition(quarantine, f"{root}/offre_pages_quarantine")
-    landed = spark.read.schema(_LANDED_SCHEMA).parquet(f"{root}/offres")
-    return landed.select(*_LANDED_COLUMNS)
-
-
-_LANDED_COLUMNS = (
-    "run_date",
-    "departement",
-    "id_offre",
-    "intitule",
-    "description",
-    "date_creation",
-    "lieu_travail_code_postal",
-    "lieu_travail_commune",
-    "entreprise_nom",
-    "entreprise_siret",
-    "salaire_libelle",
-    "salaire_complement1",
-    "type_contrat",
-    "code_rome",
-    "appellation_libelle",
-)
-
-
-def _landed_schema() -> StructType:
-    from pyspark.sql.types import TimestampType
-
-    fields = []
-    for c in _LANDED_COLUMNS[1:]:
-        fields.append(StructField(c, TimestampType() if c == "date_creation" else StringType()))
-    fields.append(StructField("run_date", DateType()))
-    return StructType(fields)
-
-
-_LANDED_SCHEMA = _landed_schema()
+    pages = _raw(spark, tables_dir).offre_pages
+    rows = read_offer_pages(pages)
+    path = f"{work_root(spark)}/landing/offre_pages"
+    write_run_partition(rows, path)
+    landed = spark.read.schema(rows.schema).parquet(path)
+    dates = pages.select("run_date").distinct()
+    return split_landed(landed.join(dates, "run_date", "left_semi"))[0]
 
 
 def load_register_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,27 +221,39 @@ def upsert_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_offer_rows(spark, path, r.offres)
 
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    import uuid
-
-    base = f"{work_root(spark)}/streams/{name}_{uuid.uuid4().hex}"
+def _stream_paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
+    """Data and progress of a stream: the same places whenever it reads the same source."""
+    base = f"{work_root(spark)}/streams/{name}_{hashlib.sha256(source.encode()).hexdigest()[:16]}"
     return f"{base}/data", f"{base}/checkpoint"
 
 
 def ingest_new_offer_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the offer files of the landing folder as a file stream (runs resume)."""
     tune(spark)
-    dest, checkpoint = _stream_paths(spark, "staged_offers")
-    return offer_streams.ingest_new_files(spark, tables_dir, dest, checkpoint, glob="offres.parquet")
+    source = stream_path(tables_dir, "offres")
+    return offer_streams.ingest_new_files(spark, source, *_stream_paths(spark, "staged_offers", source))
 
 
 def maintain_current_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the current-offer table up to date from the offer file stream."""
     tune(spark)
-    dest, checkpoint = _stream_paths(spark, "current_offers")
-    return offer_streams.maintain_current_offers(
-        spark, tables_dir, dest, checkpoint, glob="offres.parquet"
+    source = stream_path(tables_dir, "offres")
+    return offer_streams.maintain_current_offers(spark, source, *_stream_paths(spark, "current_offers", source))
+
+
+def daily_offer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the API pages that arrived since the last run and publish the offer detail over all of them."""
+    r = _raw(spark, tables_dir)
+    source = stream_path(tables_dir, "offre_pages")
+    dest, checkpoint = _stream_paths(spark, "landed_pages", source)
+    stream = spark.readStream.schema(r.offre_pages.schema).parquet(source)
+    offer_streams.load_by_file(
+        stream, lambda pages: read_offer_pages(pages, offer_streams.FILE), dest, checkpoint, by=["run_date"]
     )
+    schema = read_offer_pages(r.offre_pages).schema
+    landed = spark.read.schema(schema).parquet(dest) if path_exists(spark, dest) else spark.createDataFrame([], schema)
+    r._read["offres"] = split_landed(landed)[0].select(*OFFER_RAW_SCHEMA.fieldNames())
+    return _warehouse(spark).write_table(_detail(r), "marts", "mart_offer_detail_from_pages")
 
 
 # ---------------------------------------------------------------- raw selections
@@ -431,7 +416,7 @@ def write_clustered_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
         "offre_id", "mois", "code_departement", "code_naf", "type_contrat", "salaire_annuel"
     )
     path = f"{work_root(spark)}/warehouse/marts/offer_detail_by_month"
-    write_clustered(detail, path, ["mois"], ["code_departement", "code_naf"])
+    write_clustered(detail, path, ["mois"], ["code_departement", "code_naf"], ["offre_id"])
     schema = StructType(
         [
             StructField("offre_id", StringType()),
@@ -451,8 +436,10 @@ def write_clustered_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _over_detail(fn):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(_detail(_raw(spark, tables_dir)))
+    """A job over the offer detail: a published one if given, else built from the raw tables."""
+
+    def job(spark: SparkSession, tables_dir: str, detail: DataFrame | None = None) -> DataFrame:
+        return fn(_detail(_raw(spark, tables_dir)) if detail is None else detail)
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -482,6 +469,38 @@ offers_by_occupation = _over_detail(dashboard.offers_by_occupation)
 employer_site_concentration = _over_detail(dashboard.employer_site_concentration)
 contract_mix_by_region = _over_detail(dashboard.contract_mix_by_region)
 salary_by_company_size = _over_detail(dashboard.salary_by_company_size)
+salary_by_region_and_sector = _over_detail(market.salary_by_region_and_sector)
+employer_monthly_offers = _over_detail(market.employer_monthly_offers)
+
+
+def offers_by_resolved_employer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers per company, counting those whose employer is known only by name and place."""
+    r = _raw(spark, tables_dir)
+    return market.offers_by_resolved_employer(_detail(r), fuzzy_company_match(spark, tables_dir), _units(r))
+
+
+def quarterly_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the quarterly report and return it as read back."""
+    report = market.quarterly_market_report(_detail(_raw(spark, tables_dir)))
+    return _warehouse(spark).write_table(report, "marts", "quarterly_market_report")
+
+
+def publish_dashboard_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the offer detail and its three aggregates, and compare the offers that they count."""
+    wh = _warehouse(spark)
+    detail = _detail(_raw(spark, tables_dir))
+    keys = ["mois", "code_departement", "code_naf"]
+    clustered = detail.repartitionByRange(*keys, F.xxhash64("offre_id")).sortWithinPartitions(*keys)
+    detail = wh.write_table(clustered, "marts", "mart_offres_detail")
+    total = detail.count()
+    rows = [("mart_offres_detail", total, total, True)]
+    marts = {"departement": dashboard.offers_by_department, "secteur": dashboard.offers_by_sector,
+             "mois": dashboard.offers_by_month}
+    for name, aggregate in marts.items():
+        table = wh.write_table(aggregate(detail), "marts", f"mart_offres_par_{name}")
+        lines, offers = table.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_offres"), F.lit(0))).first()
+        rows.append((f"mart_offres_par_{name}", lines, offers, offers == total))
+    return spark.createDataFrame(rows, "mart string, n_lignes bigint, n_offres bigint, coherent boolean")
 
 
 def salary_histogram(spark: SparkSession, tables_dir: str, width: float = DEFAULT_HISTOGRAM_WIDTH) -> DataFrame:
@@ -521,6 +540,17 @@ def closed_employer_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.closed_employer_offers(_offers_full(r), r.etablissements)
 
 
+def open_offers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers online and new offers per day and department."""
+    return market.open_offers_by_day(_raw(spark, tables_dir).offres)
+
+
+def reconcile_landed_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers that the API pages or the flat extract lost, or that differ between them."""
+    r = _raw(spark, tables_dir)
+    return landing.reconcile_landed_offers(split_landed(read_offer_pages(r.extract_pages))[0], r.offres)
+
+
 def register_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register sites that changed state or industry between consecutive snapshots."""
     return history.register_state_changes(_raw(spark, tables_dir).etablissements)
@@ -558,18 +588,17 @@ def retention_plan(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_RE
     return lifecycle.retention_plan(_raw(spark, tables_dir).file_inventory, as_of)
 
 
-def check_file_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Integrity of the landed files listed in the file inventory.
+def landing_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which scheduled loads of each source arrived, came empty or are missing."""
+    return landing.landing_completeness(_raw(spark, tables_dir).file_inventory)
 
-    The inventory is the landed side (path and size; it carries no checksums). With
-    no separate manifest of expected files it is checked against its own listing,
-    which reports the zero-byte files; ``lifecycle.check_file_integrity`` compares
-    a real manifest the same way, checksums included.
-    """
-    listing = _raw(spark, tables_dir).file_inventory.select(
-        "path", "length", F.lit(None).cast("string").alias("sha256")
-    )
-    return lifecycle.check_file_integrity(listing, listing)
+
+def check_file_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed text files against the sizes and checksums that their sources announced."""
+    r = _raw(spark, tables_dir)
+    content = F.coalesce("content", F.lit(""))
+    landed = r.landed_files.select("path", F.octet_length(content).cast("long").alias("length"), F.sha2(content, 256).alias("sha256"))
+    return lifecycle.check_file_integrity(landed, r.file_manifest)
 
 
 # ---------------------------------------------------------------- quality
@@ -612,8 +641,8 @@ def _marts_for_totals(detail: DataFrame) -> dict[str, DataFrame]:
 
 
 def check_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Totals of the dashboard aggregates against the written detail mart."""
-    detail = offer_detail_mart(spark, tables_dir)
+    """Totals of the dashboard aggregates against a written copy of the offer detail."""
+    detail = _warehouse(spark).write_table(_detail(_raw(spark, tables_dir)), "intermediate", "checked_offer_detail")
     return checks.check_totals(detail, _marts_for_totals(detail))
 
 
@@ -646,8 +675,8 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             staging.stage_regions(r.geo_regions),
             r.naf_labels,
         ),
-        "marts",
-        "mart_offer_detail",
+        "intermediate",
+        "checked_offer_detail",
     )
     results = {
         "check_not_null": checks.check_not_null(offers, sites, communes),

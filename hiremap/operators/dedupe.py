@@ -87,8 +87,3 @@ def keep_first(
         for c in wanted
     ]
     return df.groupBy(*keys).agg(winner).select(*keys, *picked)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows count once."""
-    return df.dropDuplicates()

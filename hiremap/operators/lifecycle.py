@@ -66,7 +66,7 @@ def retention_plan(
 CONTENT_LIMIT_BYTES = 2 * 1024**3 - 1
 
 
-def landed_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+def landed_files(spark: SparkSession, path: str, glob: str = "*", limit: int = CONTENT_LIMIT_BYTES) -> DataFrame:
     """Listing of landed files with size and SHA-256 of their content.
 
     Uses the binary-file source, so hashing runs on the executors, one task per
@@ -78,11 +78,10 @@ def landed_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
         .option("recursiveFileLookup", True)
         .load(path)
     )
-    return df.select(
-        "path",
-        "length",
-        F.when(F.col("length") <= CONTENT_LIMIT_BYTES, F.sha2("content", 256)).alias("sha256"),
-    )
+    # The content of larger files must not be read at all: the filter reaches the listing.
+    small = df.where(F.col("length") <= limit).select("path", "length", F.sha2("content", 256).alias("sha256"))
+    large = df.where(F.col("length") > limit).select("path", "length", F.lit(None).cast("string").alias("sha256"))
+    return small.union(large)
 
 
 def check_file_integrity(landed: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def check_file_integrity(landed: DataFrame, manifest: DataFrame) -> DataFrame:
         .when(
             F.col("landed_sha256").isNotNull()
             & F.col("expected_sha256").isNotNull()
-            & (F.col("landed_sha256") != F.col("expected_sha256")),
+            & (F.lower("landed_sha256") != F.lower("expected_sha256")),
             F.lit("checksum_mismatch"),
         )
     )

@@ -27,7 +27,7 @@ def cost_by_service(billing: DataFrame) -> DataFrame:
 
 
 def _period(grain: str):
-    d = utc_date("usage_ts")
+    d = F.col("jour")
     if grain == "day":
         return d
     if grain == "week":
@@ -41,16 +41,10 @@ def cost_over_time(billing: DataFrame, grains: Sequence[str] = GRAINS) -> DataFr
     """Spend per UTC day, Monday-based week or month, labelled by grain."""
     if isinstance(grains, str):
         grains = [grains]
-    parts = [
-        billing.groupBy(_period(g).alias("periode"))
-        .agg(F.sum("cost").cast(MONEY).alias("cout_total"))
-        .select(F.lit(g).alias("grain"), "periode", "cout_total")
-        for g in grains
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    daily = billing.groupBy(utc_date("usage_ts").alias("jour")).agg(F.sum("cost").alias("cost"))
+    periods = F.array(*(F.struct(F.lit(g).alias("grain"), _period(g).alias("periode")) for g in grains))
+    totals = daily.select(F.inline(periods), "cost").groupBy("grain", "periode")
+    return totals.agg(F.sum("cost").cast(MONEY).alias("cout_total"))
 
 
 def _as_date(v: dt.date | str) -> dt.date:
@@ -65,8 +59,8 @@ def cost_projection(billing: DataFrame, as_of: dt.date | str) -> DataFrame:
     """
     day = _as_date(as_of)
     first = day.replace(day=1)
-    d = utc_date("usage_ts")
-    window = billing.where((d >= F.lit(first)) & (d <= F.lit(day)))
+    lo, hi = (dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc) for d in (first, day + dt.timedelta(days=1)))
+    window = billing.where((F.col("usage_ts") >= F.lit(lo)) & (F.col("usage_ts") < F.lit(hi)))
     mtd = window.groupBy("service").agg(F.sum("cost").cast(MONEY).alias("cout_mois_a_date"))
     dom = F.dayofmonth(F.lit(day))
     dim = F.dayofmonth(F.last_day(F.lit(day)))

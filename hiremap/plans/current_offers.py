@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hiremap.operators.joins import bounded_broadcast
 from hiremap.plans.staging import (
     STAGE_OFFER_COLUMNS,
     keyed_offers,
@@ -26,10 +25,6 @@ from hiremap.sources.schemas import OFFER_RAW_SCHEMA
 # Stored state: the cleaned id followed by the raw columns of the kept row.
 CURRENT_STATE_SCHEMA = StructType([StructField("offre_id", StringType()), *OFFER_RAW_SCHEMA.fields])
 
-# Incoming loads whose distinct ids stay under this bound are broadcast when they
-# are matched against the current table; larger loads are shuffled.
-BROADCAST_KEYS = 1_000_000
-
 
 def merge_offer_rows(current: DataFrame, incoming_raw: DataFrame) -> DataFrame:
     """New state after loading ``incoming_raw`` into ``current``.
@@ -38,7 +33,7 @@ def merge_offer_rows(current: DataFrame, incoming_raw: DataFrame) -> DataFrame:
     over without being aggregated again.
     """
     incoming = keyed_offers(incoming_raw)
-    keys = bounded_broadcast(incoming.select("offre_id").distinct(), BROADCAST_KEYS)
+    keys = incoming.select("offre_id").distinct()
     untouched = current.join(keys, "offre_id", "left_anti")
     touched = current.join(keys, "offre_id", "left_semi")
     decided = pick_offer_rows(touched.unionByName(incoming))

@@ -30,6 +30,7 @@ from hiremap.functions import (
     utc_date,
 )
 from hiremap.functions.salary import with_salary_columns
+from hiremap.functions.text import strip_unicode_space
 from hiremap.operators.dedupe import keep_first, latest, smallest
 from hiremap.sources.tables import latest_snapshot
 
@@ -161,7 +162,7 @@ def filter_occupations(
     raw: DataFrame, codes: Sequence[str] = ("M1811", "M1805", "M1810")
 ) -> DataFrame:
     """Raw offer rows of the given occupation codes (outer white space ignored)."""
-    return raw.where(F.trim(F.col("code_rome")).isin(list(codes)))
+    return raw.where(strip_unicode_space("code_rome").isin(list(codes)))
 
 
 def stage_offers_full(raw: DataFrame) -> DataFrame:
@@ -253,7 +254,7 @@ def stage_establishments_full(raw: DataFrame) -> DataFrame:
     newest = latest_snapshot(raw)
     active = newest.where(
         F.col("etat_administratif").isNotNull()
-        & (F.trim(F.col("etat_administratif")) == "A")
+        & (strip_unicode_space("etat_administratif") == "A")
     )
     keyed = active.select(clean_identifier("siret").alias("siret_key"), *cols).where(
         F.col("siret_key") != ""
@@ -267,7 +268,7 @@ def stage_establishments_full(raw: DataFrame) -> DataFrame:
         clean_label("libelle_commune").alias("commune"),
         clean_identifier("code_postal").alias("code_postal"),
         clean_identifier("code_commune").alias("code_commune"),
-        F.trim(F.col("etat_administratif")).alias("etat_administratif"),
+        strip_unicode_space("etat_administratif").alias("etat_administratif"),
         F.col("run_date"),
     )
 
@@ -298,7 +299,7 @@ def stage_legal_units(raw: DataFrame) -> DataFrame:
         trimmed_or_null("categorie_juridique").alias("categorie_juridique"),
         canonical_naf("activite_principale").alias("code_naf"),
         trimmed_or_null("tranche_effectifs").alias("tranche_effectifs"),
-        F.trim(F.col("etat_administratif")).alias("etat_administratif"),
+        strip_unicode_space("etat_administratif").alias("etat_administratif"),
     )
 
 
@@ -307,15 +308,15 @@ def stage_legal_units(raw: DataFrame) -> DataFrame:
 
 def stage_regions(raw: DataFrame) -> DataFrame:
     """Region code (trimmed) and name (unchanged)."""
-    return raw.select(F.trim("code").alias("code_region"), F.col("nom").alias("region"))
+    return raw.select(strip_unicode_space("code").alias("code_region"), F.col("nom").alias("region"))
 
 
 def stage_departments(raw: DataFrame) -> DataFrame:
     """Department code, name and parent region code."""
     return raw.select(
-        F.trim("code").alias("code_departement"),
+        strip_unicode_space("code").alias("code_departement"),
         F.col("nom").alias("departement"),
-        F.trim("codeRegion").alias("code_region"),
+        strip_unicode_space("codeRegion").alias("code_region"),
     )
 
 

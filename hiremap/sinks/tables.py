@@ -7,11 +7,11 @@ overwrite of its own target, so rerunning a job never appends rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 LAYERS = ("raw", "staging", "intermediate", "marts")
 
@@ -49,9 +49,12 @@ class Warehouse:
         name: str,
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Fully rebuild ``layer.name`` from ``df`` and return the table as read back."""
+        """Fully rebuild ``layer.name`` from ``df`` and return the table as read back.
+
+        Each rebuild has a folder of its own, so that readers of the table before it can finish.
+        """
         self.ensure_layer(layer)
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.location(layer, name))
+        writer = df.write.mode("overwrite").format("parquet").option("path", f"{self.location(layer, name)}/{uuid.uuid4().hex}")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{layer}.{name}")
@@ -91,7 +94,8 @@ def write_run_partition(df: DataFrame, path: str, partition_col: str = "run_date
     older runs stay as they are.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)
@@ -115,25 +119,21 @@ def write_clustered(
     path: str,
     partition_by: Sequence[str],
     cluster_by: Sequence[str],
+    spread_by: Sequence[str] = (),
 ) -> None:
     """Write Parquet partitioned by ``partition_by`` and sorted by ``cluster_by`` inside files.
 
     Rows are range-partitioned on the partition and cluster columns first, so each
     task writes few, large, sorted files, and a hot partition value is split over
     several tasks instead of landing in one. Parquet min/max statistics on the
-    sorted columns then let readers skip row groups.
+    sorted columns then let readers skip row groups. Rows that are equal in all of these
+    columns are spread by a hash of ``spread_by``.
     """
     keys = [*partition_by, *cluster_by]
     (
-        df.repartitionByRange(*keys)
+        df.repartitionByRange(*keys, *([F.xxhash64(*spread_by)] if spread_by else []))
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def read_partitioned(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a partitioned Parquet folder; an explicit schema keeps partition types exact."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)

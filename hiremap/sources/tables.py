@@ -16,28 +16,17 @@ from pyspark.sql.types import StructType
 
 from hiremap.sources.schemas import RAW_SCHEMAS
 
-# Names of the raw tables a job can ask for.
-RAW_TABLES = (
-    "offres",
-    "offre_pages",
-    "etablissements",
-    "unites_legales",
-    "geo_communes",
-    "geo_communes_api",
-    "geo_departements",
-    "geo_regions",
-    "naf_labels",
-    "billing",
-    "budgets",
-    "file_inventory",
-)
-
 
 def table_path(root: str, name: str) -> str:
     """Location of raw table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """Raw table ``name`` for a file stream: a pattern, as a stream takes no path of a single file."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_raw(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read one raw table with its declared schema (no footer inference job).
 
