@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hiremap.llm.hashing import batches, mix, words
 from hiremap.llm.scratch import saved, shared_folder, small_batches
 
-CHUNK = 2_000_000  # words
+CHUNK = 700_000  # words
 PARTITIONS, PARTITION_WORDS = 256, 2_000_000
 MOST = 5  # counts above it lose as much as this one does, so that every word leaves a share to unseen successors
 END = np.uint64(1)  # stands for the end of a text, and before its first word

@@ -46,7 +46,7 @@ def saved(df: DataFrame, folder: str, name: str) -> DataFrame:
     """
     df.sparkSession.sparkContext._jvm.System.gc()
     path = f"{folder}/{name}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
