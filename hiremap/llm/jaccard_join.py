@@ -30,7 +30,7 @@ from hiremap.llm.scratch import key_bitmap, saved, shared_folder, slot, texts_of
 
 LONGEST = 3  # shared prefix n-grams that a node may ask for
 VERIFY_COST = 8  # of verifying a candidate, against meeting it once
-CELL_NODES, CELL_SHINGLES = 1024, 1_000_000
+CELL_NODES, CELL_SHINGLES = 1024, 4_000_000
 
 
 def _distinct(hashes: np.ndarray) -> np.ndarray:
@@ -75,7 +75,7 @@ def near_copies(
     folder = shared_folder(spark)
     texts = texts_of(documents, id_column, text_column)
     kind = texts.schema["id"].dataType.simpleString()
-    low_share = 1.1 * (1 - percent / 100) + 0.04
+    low_share = 0.7 * (1 - percent / 100) + 0.13
     cut = int(low_share * 2**64) - 2**63 if low_share < 1 else 2**63 - 1
 
     def summarise(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
