@@ -19,10 +19,8 @@ from pyspark.sql import functions as F
 
 from hiremap.llm.hashing import LETTERS, batches, character_counts, run_hashes, text_bytes, word_borders, words
 from hiremap.llm.scratch import saved, shared_folder, texts_of
-from hiremap.operators.joins import bounded_broadcast
 
 LEAST_WORDS = 20
-BROADCAST_ROWS = 500_000
 SPAN_ID = "id of the removed spans"  # no column of a documents table has this name
 _STOPS = np.zeros(256, bool)
 _STOPS[[ord(c) for c in "\n\r.!?"]] = True
@@ -116,7 +114,7 @@ def remove_repeats(
     spans = saved(spans, folder, "spans").withColumnRenamed("id", SPAN_ID)
     rest = documents.drop("removed")
     same = rest[id_column].eqNullSafe(F.col(SPAN_ID))
-    joined = rest.join(bounded_broadcast(spans, BROADCAST_ROWS), same, "left").drop(SPAN_ID)
+    joined = rest.join(spans, same, "left").drop(SPAN_ID)
     return _without(joined, text_column)
 
 
