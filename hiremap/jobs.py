@@ -303,7 +303,7 @@ def offers_in_period(
 
 
 def dedupe_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = staging.dedupe_offers(_raw(spark, tables_dir).offres)
+    kept = staging.dedupe_offers_without_description(_raw(spark, tables_dir).offres)
     return kept.select(
         "offre_id",
         "intitule",

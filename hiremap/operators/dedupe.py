@@ -17,6 +17,9 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 _WINNER = "__winner"
 
+#: Groups of keys in which ``keep_first_without`` looks for ties; bounds what it broadcasts.
+_KEY_GROUPS = 1 << 20
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -87,3 +90,34 @@ def keep_first(
         for c in wanted
     ]
     return df.groupBy(*keys).agg(winner).select(*keys, *picked)
+
+
+def keep_first_without(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey], heavy: str) -> DataFrame:
+    """The rows of ``keep_first``, without the wide column ``heavy`` that only breaks ties.
+
+    A first pass picks the winners without reading ``heavy`` and notices the keys whose
+    best rows agree up to ``heavy`` but differ after it. Only those keys need it: their
+    rows are found by a broadcast of key hashes, of which there are at most
+    ``_KEY_GROUPS``, and decided by the whole order. Without such keys ``heavy`` is
+    never read. ``keys`` must not be null, and ``order`` must cover all other columns.
+    """
+    keys = list(keys)
+    at = [k.column for k in order].index(heavy)
+    columns = [c for c in df.columns if c not in keys and c != heavy]
+    if set(columns) - {k.column for k in order}:
+        raise ValueError("order must cover every column")
+    later = [F.col(k.column) for k in order[at + 1 :]]
+    # Hashing skips nulls, so the flags tell (null, "a") from ("a", null).
+    later_hash = F.xxhash64(*later, *[c.isNull() for c in later])
+    lead = [field for i, k in enumerate(order[:at]) for field in _key_fields(df, k, i)]
+    firsts = df.groupBy(*keys).agg(
+        F.min(F.struct(*lead, later_hash.alias("hash"), F.struct(*columns).alias("row"))).alias(_WINNER),
+        F.min(F.struct(*lead, F.bitwise_not(later_hash).alias("hash"))).alias("__last"),
+    )
+    tied = F.col(f"{_WINNER}.hash") != F.bitwise_not(F.col("__last.hash"))
+    group = F.pmod(F.xxhash64(*keys), F.lit(_KEY_GROUPS)).alias("__group")
+    tied_groups = F.broadcast(firsts.where(tied).select(group).distinct())
+    close = df.select("*", group).join(tied_groups, "__group", "left_semi").drop("__group")
+    exact = keep_first(close, keys, order, columns).select(*keys, F.struct(*columns).alias("__exact"))
+    row = F.coalesce("__exact", f"{_WINNER}.row").alias("__row")
+    return firsts.join(exact, keys, "left").select(*keys, row).select(*keys, "__row.*")

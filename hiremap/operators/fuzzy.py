@@ -133,16 +133,21 @@ def fuzzy_match_company(
         .where(F.col("ed") <= F.col("longer") * F.lit(1.0 - min_score) + F.lit(1e-9))
         .select("oname", "sname", (F.lit(1.0) - F.col("ed") / F.col("longer")).alias("score"))
     )
-    located = pairs.select("kind", "code", "oname", "sname").join(scored, ["oname", "sname"])
-    matches = (
-        o_places.join(located, ["kind", "code", "oname"])
-        .join(s_places, ["kind", "code", "sname"])
-        .select("offre_id", "siret", "siren", "score")
+    # Of the sites with one name in one place only the lowest SIRET can win, and offers with one
+    # name in one place have the same winner: both are settled before any offer is joined.
+    first_sites = s_places.groupBy("kind", "code", "sname").agg(F.min(F.struct("siret", "siren")).alias("site"))
+    order = [SortKey("score", descending=True), smallest("siret"), smallest("siren")]
+    winners = keep_first(
+        pairs.select("kind", "code", "oname", "sname")
+        .join(scored, ["oname", "sname"])
+        .join(first_sites, ["kind", "code", "sname"])
+        .select("kind", "code", "oname", "score", "site.siret", "site.siren"),
+        ["kind", "code", "oname"],
+        order,
     )
     best = keep_first(
-        matches,
+        o_places.join(winners, ["kind", "code", "oname"]).select("offre_id", "siret", "siren", "score"),
         ["offre_id"],
-        [SortKey("score", descending=True), smallest("siret"), smallest("siren")],
-        ["siret", "siren", "score"],
+        order,
     )
     return best.select("offre_id", "siret", "siren", "score", F.lit("name").alias("match_method"))

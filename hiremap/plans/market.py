@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hiremap.operators.quantiles import exact_percentiles
 from hiremap.plans.dashboard import SALARY
-from hiremap.plans.staging import dedupe_offers, keyed_offers
+from hiremap.plans.staging import dedupe_offers_without_description, keyed_offers
 
 ONE_MONTH = "interval 1 month"
 
@@ -53,7 +53,8 @@ def open_offers_by_day(raw: DataFrame) -> DataFrame:
     counted per day first, so that no offer is multiplied by its days.
     """
     runs = keyed_offers(raw).groupBy("offre_id").agg(F.min("run_date").alias("first"), F.max("run_date").alias("last"))
-    offers = runs.join(dedupe_offers(raw).select("offre_id", "departement"), "offre_id")
+    kept = dedupe_offers_without_description(raw)
+    offers = runs.join(kept.select("offre_id", "departement"), "offre_id")
     changes = F.array(
         F.struct(F.col("first").alias("jour"), F.lit(1).alias("change"), F.lit(1).alias("new")),
         F.struct(F.date_add("last", 1).alias("jour"), F.lit(-1).alias("change"), F.lit(0).alias("new")),

@@ -31,7 +31,7 @@ from hiremap.functions import (
 )
 from hiremap.functions.salary import with_salary_columns
 from hiremap.functions.text import strip_unicode_space
-from hiremap.operators.dedupe import keep_first, latest, smallest
+from hiremap.operators.dedupe import SortKey, keep_first, keep_first_without, latest, smallest
 from hiremap.sources.tables import latest_snapshot
 
 # Raw offer columns in table order, as the daily extract lands them.
@@ -127,6 +127,12 @@ def keyed_offers(raw: DataFrame) -> DataFrame:
     )
 
 
+def _offer_order(keyed: DataFrame) -> list[SortKey]:
+    """Latest ``run_date``, latest ``date_creation``, then the smallest remaining raw columns."""
+    rest = [c for c in keyed.columns if c not in ("offre_id", "run_date", "date_creation")]
+    return [latest("run_date"), latest("date_creation"), *[smallest(c) for c in rest]]
+
+
 def pick_offer_rows(keyed: DataFrame) -> DataFrame:
     """One keyed row per offer id under the offer order rule.
 
@@ -134,10 +140,7 @@ def pick_offer_rows(keyed: DataFrame) -> DataFrame:
     (nulls last), then the smallest remaining raw columns in table order (nulls
     first).
     """
-    cols = [c for c in keyed.columns if c != "offre_id"]
-    rest = [c for c in cols if c not in ("run_date", "date_creation")]
-    order = [latest("run_date"), latest("date_creation"), *[smallest(c) for c in rest]]
-    return keep_first(keyed, ["offre_id"], order, cols)
+    return keep_first(keyed, ["offre_id"], _offer_order(keyed))
 
 
 def dedupe_offers(raw: DataFrame) -> DataFrame:
@@ -145,6 +148,14 @@ def dedupe_offers(raw: DataFrame) -> DataFrame:
     return pick_offer_rows(keyed_offers(raw))
 
 
+def dedupe_offers_without_description(raw: DataFrame) -> DataFrame:
+    """The rows of ``dedupe_offers`` without their long texts, which are read only to break ties."""
+    keyed = keyed_offers(raw)
+    if "description" not in keyed.columns:
+        return pick_offer_rows(keyed)
+    return keep_first_without(keyed, ["offre_id"], _offer_order(keyed), "description")
+
+
 def valid_offer_condition() -> F.Column:
     """An offer is valid with a non-empty cleaned title and a canonical location."""
     located = canonical_code("lieu_travail_code_postal").isNotNull() | canonical_code(
@@ -167,7 +178,7 @@ def filter_occupations(
 
 def stage_offers_full(raw: DataFrame) -> DataFrame:
     """One cleaned, deduplicated, valid row per offer id, with codes and salary."""
-    kept = dedupe_offers(raw)
+    kept = dedupe_offers_without_description(raw)
     coded = kept.select(
         "*",
         clean_label("intitule").alias("intitule_poste"),

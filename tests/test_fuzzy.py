@@ -92,3 +92,16 @@ def test_short_names_and_ties(spark):
     got = sorted(tuple(r)[:3] for r in fuzzy_match_company(o_df, s_df).collect())
     # ABCDE is at distance 1 of both ABCDF and ABCDX: the lowest SIRET wins.
     assert got == [("A", "3", "30"), ("B", "1", "10")]
+
+
+def test_one_very_common_name_in_one_place(spark):
+    # Made-up chain with 3000 sites in one town, and as many offers that misspell it.
+    sites = spark.range(3000).selectExpr(
+        "cast(10000 + id as string) siret", "'7' siren", "'BOULANGERIE' name", "'75001' code_postal", "'75101' code_commune"
+    )
+    offers = spark.range(3000).selectExpr(
+        "cast(id as string) offre_id", "'BOULANGERIES' name", "'75001' code_postal", "cast(null as string) code_commune"
+    )
+    got = fuzzy_match_company(offers, sites)
+    assert got.count() == 3000
+    assert [tuple(r) for r in got.select("siret", "siren").distinct().collect()] == [("10000", "7")]

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from hiremap.operators.dedupe import SortKey, keep_first, latest, smallest
+from hiremap.operators.dedupe import SortKey, keep_first, keep_first_without, latest, smallest
 from hiremap.plans import staging
 from hiremap.plans.current_offers import CURRENT_STATE_SCHEMA, upsert_offers
 from hiremap.sinks import VersionedTable
@@ -142,3 +142,43 @@ def test_stream_upkeep_equals_upsert(spark, sf0001, scratch):
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
     assert OFFER_RAW_SCHEMA.fieldNames()[0] == "id_offre"
     assert isinstance(runs[0], dt.date)
+
+
+def test_wide_column_is_read_only_to_break_ties(spark, scratch):
+    order = [latest("day"), smallest("a"), smallest("text"), smallest("b"), smallest("c")]
+    rows = [
+        ("one", 1, "x", "t", "p", None),
+        ("one", 2, "y", "t", "q", None),
+        ("repeated", 1, "x", "t", "p", None),
+        ("repeated", 1, "x", "t", "p", None),
+        ("text differs alone", 1, "x", "t", "p", "r"),
+        ("text differs alone", 1, "x", "s", "p", "r"),
+        ("text decides", 1, "x", "t", "p", "r"),
+        ("text decides", 1, "x", "s", "q", "r"),
+        ("text decides", 1, "x", None, "z", None),
+        ("nulls change places", 1, "x", "t", "p", None),
+        ("nulls change places", 1, "x", "s", None, "p"),
+        ("older tie", 1, "x", "t", "p", None),
+        ("older tie", 1, "x", "s", "q", None),
+        ("older tie", 2, "x", "t", "r", None),
+    ]
+    schema = "k string, day int, a string, text string, b string, c string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/ties")
+    ties = spark.read.parquet(f"{scratch}/ties")
+    expected = keep_first(ties, ["k"], order).drop("text")
+    got = keep_first_without(ties, ["k"], order, "text")
+    assert got.columns == expected.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_wide_column_is_not_shuffled_without_ties(spark, scratch):
+    spark.range(2000).selectExpr("id % 500 as k", "id as day", "repeat(uuid(), 300) as text", "id as b").write.parquet(
+        f"{scratch}/wide"
+    )
+    wide = spark.read.parquet(f"{scratch}/wide")
+    got = keep_first_without(wide, ["k"], [latest("day"), smallest("text"), smallest("b")], "text")
+    assert got.count() == 500
+    got.collect()
+    final, initial = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")
+    assert "text" in initial
+    assert "text" not in final
