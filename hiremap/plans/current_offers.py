@@ -5,6 +5,9 @@ columns), so that any later load can apply the same choice again: the latest
 ``run_date``, then the latest ``date_creation`` (nulls last), then the smallest
 remaining raw columns. Because the choice depends only on the rows, loading runs in
 any order, twice, or all at once gives the same table.
+
+It is partitioned by the month in which an offer was created. Daily extracts mostly
+repeat recent offers, so that a load rewrites a few months and leaves the others alone.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hiremap.functions import utc_date
 from hiremap.plans.staging import (
     STAGE_OFFER_COLUMNS,
     keyed_offers,
@@ -22,22 +26,32 @@ from hiremap.plans.staging import (
 from hiremap.sinks.versioned import VersionedTable
 from hiremap.sources.schemas import OFFER_RAW_SCHEMA
 
-# Stored state: the cleaned id followed by the raw columns of the kept row.
-CURRENT_STATE_SCHEMA = StructType([StructField("offre_id", StringType()), *OFFER_RAW_SCHEMA.fields])
+MONTH = "creation_month"
+
+# Stored state: the cleaned id, the raw columns of the kept row and the partition.
+CURRENT_STATE_SCHEMA = StructType(
+    [StructField("offre_id", StringType()), *OFFER_RAW_SCHEMA.fields, StructField(MONTH, StringType())]
+)
 
 
-def merge_offer_rows(current: DataFrame, incoming_raw: DataFrame) -> DataFrame:
-    """New state after loading ``incoming_raw`` into ``current``.
+def merge_offer_rows(table: VersionedTable, incoming_raw: DataFrame) -> None:
+    """Load ``incoming_raw`` into the table, rewriting only the months that hold its offers.
 
-    Only ids present in the load are re-decided; the rest of the table is carried
-    over without being aggregated again.
+    An offer stays in the month it first came with, even if a later row gives another creation
+    date: it can never be in two partitions. Of the other months only the ids are read.
     """
+    current = table.read()
     incoming = keyed_offers(incoming_raw)
-    keys = incoming.select("offre_id").distinct()
-    untouched = current.join(keys, "offre_id", "left_anti")
-    touched = current.join(keys, "offre_id", "left_semi")
-    decided = pick_offer_rows(touched.unionByName(incoming))
-    return untouched.unionByName(decided.select(*CURRENT_STATE_SCHEMA.fieldNames()))
+    month = F.coalesce(F.date_format(utc_date("date_creation"), "yyyy-MM"), F.lit("unknown"))
+    months = (
+        incoming.groupBy("offre_id")
+        .agg(F.min(month).alias("first_month"))
+        .join(current.select("offre_id", MONTH), "offre_id", "left")
+        .select("offre_id", F.coalesce(MONTH, "first_month").alias(MONTH))
+    )
+    touched = [row[MONTH] for row in months.select(MONTH).distinct().collect()]
+    rows = current.where(F.col(MONTH).isin(touched)).unionByName(incoming.join(months, "offre_id"))
+    table.write(pick_offer_rows(rows), table.next_version())
 
 
 def current_offer_view(state: DataFrame) -> DataFrame:
@@ -49,12 +63,9 @@ def current_offer_view(state: DataFrame) -> DataFrame:
 def upsert_offers(spark: SparkSession, path: str, incoming_raw: DataFrame) -> DataFrame:
     """Load one or more runs into the versioned current table at ``path``.
 
-    Writes the next version and returns the staged view of the table. Loading the
-    same rows again writes an identical version, so a rerun changes nothing.
+    Returns the staged view of the table. Loading the same rows again writes the same
+    rows again, so a rerun changes nothing.
     """
     table = VersionedTable(spark, path, CURRENT_STATE_SCHEMA)
-    current_version = table.current_version()
-    merged = merge_offer_rows(table.read(), incoming_raw)
-    nxt = 0 if current_version is None else current_version + 1
-    table.write(merged, nxt)
+    merge_offer_rows(table, incoming_raw)
     return current_offer_view(table.read())

@@ -1,11 +1,11 @@
 """Versioned Parquet tables for idempotent loads on plain files.
 
 Parquet has no ``MERGE``, and a table cannot be overwritten while it is being read.
-A versioned table therefore writes every new state to a folder of its own,
-``<path>/v=<number>_<attempt id>``, and readers take the newest version whose
-write committed (its ``_SUCCESS`` marker exists). A half-written attempt is never
-read and never deleted; writing a version that already committed (a replayed
-batch) is a no-op.
+A versioned table therefore writes every change to a folder of its own,
+``<path>/v=<number>_<attempt id>``, which holds only the partitions that changed. Readers
+take each partition from the newest version that has it and whose write committed (its
+``_SUCCESS`` marker exists). A half-written attempt is never read and never deleted;
+writing a version that already committed (a replayed batch) is a no-op.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ def _parse(name: str) -> int | None:
 
 
 class VersionedTable:
+    """A table partitioned by the last column of ``schema``."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -48,25 +50,34 @@ class VersionedTable:
         """Committed versions, oldest first."""
         return sorted(self._committed())
 
-    def current_version(self) -> int | None:
-        vs = self.versions()
-        return vs[-1] if vs else None
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The newest committed version (or ``version``); empty before the first write."""
-        committed = self._committed()
-        v = max(committed) if (version is None and committed) else version
-        if v is None:
+    def next_version(self) -> int:
+        """The number after the newest committed version."""
+        return max(self._committed(), default=-1) + 1
+
+    def partitions(self) -> dict[str, str]:
+        """The folder that holds each partition now, by the name of the partition's folder."""
+        newest: dict[str, str] = {}
+        for _, folder in sorted(self._committed().items()):
+            newest |= {name: f"{self.path}/{folder}/{name}" for name in child_dirs(self.spark, f"{self.path}/{folder}")}
+        return newest
+
+    def read(self) -> DataFrame:
+        """All partitions in their newest committed state; empty before the first write."""
+        folders = self.partitions().values()
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{committed[v]}")
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.fieldNames())
 
     def write(self, df: DataFrame, version: int) -> bool:
-        """Commit ``df`` as ``version`` unless that version already committed.
+        """Replace the partitions that ``df`` has rows of, unless ``version`` already committed.
 
         Returns True when a new version was written.
         """
         if version in self._committed():
             return False
         target = f"{self.path}/{_PREFIX}{version:012d}_{uuid.uuid4().hex}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(target)
+        by = self.schema.fieldNames()[-1]
+        rows = df.select(*self.schema.fieldNames()).hint("rebalance", by)
+        rows.write.mode("errorifexists").partitionBy(by).parquet(target)
         return True

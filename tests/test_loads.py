@@ -97,6 +97,33 @@ def test_versioned_table_skips_committed_versions(spark, scratch):
     assert table.versions() == [3]
 
 
+def _offer(offer, created, run, title):
+    """A made-up raw offer."""
+    values = {"id_offre": offer, "date_creation": created, "run_date": run, "intitule": title}
+    return tuple(values.get(name) for name in OFFER_RAW_SCHEMA.fieldNames())
+
+
+def test_load_rewrites_only_the_months_it_touches(spark, scratch):
+    january, march, run = dt.datetime(2024, 1, 5, 12), dt.datetime(2024, 3, 5, 12), dt.date(2024, 3, 10)
+    first = [_offer("a", january, run, "OLD"), _offer("b", march, run, "OLD"), _offer("c", None, run, "OLD")]
+    upsert_offers(spark, scratch, spark.createDataFrame(first, OFFER_RAW_SCHEMA))
+    table = VersionedTable(spark, scratch, CURRENT_STATE_SCHEMA)
+    before = table.partitions()
+    assert sorted(before) == ["creation_month=2024-01", "creation_month=2024-03", "creation_month=unknown"]
+
+    # A known offer, now with another creation date, and a new one.
+    second = [_offer("b", january, run + dt.timedelta(1), "NEW"), _offer("d", march, run, "NEW")]
+    view = upsert_offers(spark, scratch, spark.createDataFrame(second, OFFER_RAW_SCHEMA))
+    after = table.partitions()
+    assert {name for name in after if after[name] != before[name]} == {"creation_month=2024-03"}
+    titles = view.select("offre_id", "intitule_poste").collect()
+    assert sorted(map(tuple, titles)) == [("a", "OLD"), ("b", "NEW"), ("c", "OLD"), ("d", "NEW")]
+
+    nothing = upsert_offers(spark, scratch, spark.createDataFrame([], OFFER_RAW_SCHEMA))
+    assert nothing.count() == 4
+    assert table.partitions() == after
+
+
 def _land_runs(spark, sf0001, folder, groups):
     """Write one file per group of run dates into ``folder``."""
     raw = read_raw(spark, sf0001, "offres")
