@@ -1,10 +1,12 @@
-"""Removing passages that repeat across documents, by hashing units of text.
+"""Removing passages that repeat across documents, found by hashing runs of words.
 
-A unit starts at a line, a sentence or a capitalised word, and runs to the next such place that is at
-least ``least_words`` words on. So units overlap, and a passage that was pasted into the middle of a
-line still holds units that are whole. Case, punctuation and white space do not count. Of equal units
-the one in the document with the smallest id stays, and there the first; the text that others cover
-is removed. Shorter phrases may repeat freely.
+Every run of ``least_words`` words that an earlier place holds is removed, wherever it starts and ends.
+To compare all runs of all documents would take more room than the documents. So shorter runs are
+compared first, picked by their own hashes such that each run of ``least_words`` words holds at least
+one (winnowing). Only the runs around those that occur again are compared in full.
+
+Case, punctuation and white space do not count. Of equal runs the one in the document with the
+smallest id stays, and there the first. Shorter phrases may repeat freely.
 """
 
 from __future__ import annotations
@@ -17,45 +19,54 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremap.llm.hashing import LETTERS, batches, character_counts, run_hashes, text_bytes, word_borders, words
+from hiremap.llm.hashing import LETTERS, Words, batches, character_counts, run_hashes, text_bytes, word_borders, words
 from hiremap.llm.scratch import saved, shared_folder, texts_of
 
 LEAST_WORDS = 20
 SPAN_ID = "id of the removed spans"  # no column of a documents table has this name
-_STOPS = np.zeros(256, bool)
-_STOPS[[ord(c) for c in "\n\r.!?"]] = True
 
 
-def _unit_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Whether each word opens a line, a sentence or a text, or has a capital letter."""
-    stops = np.zeros(len(data) + 1, np.int64)
-    np.cumsum(_STOPS[data], out=stops[1:])
-    first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
-    opens = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-    opens[1:] |= stops[starts[1:]] > stops[ends[:-1]]
-    opens[bounds[bounds < len(starts)]] = True
-    return opens
+def _runs(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every run of ``size`` words within a text."""
+    places = np.arange(max(0, len(found.hashes) - size + 1))
+    stops = np.repeat(found.bounds[1:], np.diff(found.bounds))
+    places = places[places + size <= stops[places]]
+    return places, run_hashes(found.hashes, places, places + size)
+
+
+def _window(least_words: int) -> int:
+    """Neighbouring short runs of which one is picked; together they are ``least_words`` long."""
+    return max(1, 2 * least_words // 5)
+
 
+def picked_runs(found: Words, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the short runs that have the least hash of a window."""
+    window = _window(least_words)
+    places, hashes = _runs(found, least_words - window + 1)
+    if len(places) < window:
+        return places[:0], hashes[:0]
+    least = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(axis=1)
+    picked = np.unique(least + np.arange(len(least)))
+    return places[picked], hashes[picked]
 
-def units(texts: pa.Array, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash, start and end (in characters of its text) of every unit."""
+
+def units(texts: pa.Array, known: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash, start and end (in characters of its text) of the runs that hold a ``known`` short run."""
     found = words(pc.utf8_lower(texts), LETTERS)
-    if not len(found.hashes):
-        none = np.zeros(0, np.int64)
-        return none, none, none, none
     data, offsets = text_bytes(texts)
     starts, ends = word_borders(data, offsets, LETTERS)  # the same words, before lower-casing
-    places = np.flatnonzero(_unit_starts(data, starts, ends, found.bounds))
+    places, hashes = picked_runs(found, least_words)
+    places = places[np.isin(hashes, known)]
+    near = np.zeros(len(found.hashes) + 1, np.int64)
+    np.add.at(near, np.maximum(places - _window(least_words) + 1, 0), 1)
+    np.add.at(near, places + 1, -1)
+    places, hashes = _runs(found, least_words)
+    chosen = np.cumsum(near)[places] > 0
+    places, hashes = places[chosen], hashes[chosen]
     text = np.searchsorted(found.bounds, places, side="right") - 1
-    stop = found.bounds[text + 1]
-    borders = np.union1d(places, found.bounds)
-    end = borders[np.minimum(np.searchsorted(borders, places + least_words), len(borders) - 1)]
-    whole = (end - places >= least_words) & (end <= stop)
-    places, text, end = places[whole], text[whole], end[whole]
     before = character_counts(data)
     base = before[offsets[text]]
-    hashes = run_hashes(found.hashes, places, end).view(np.int64)
-    return text, hashes, before[starts[places]] - base, before[ends[end - 1]] - base
+    return text, hashes.view(np.int64), before[starts[places]] - base, before[ends[places + least_words - 1]] - base
 
 
 def cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
@@ -89,24 +100,33 @@ def remove_repeats(
     texts = texts_of(documents, id_column, text_column)
     kind = texts.schema["id"].dataType.simpleString()
 
-    def hashed(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def short(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in found:
+            for part in batches(batch, "text"):
+                seen = words(pc.utf8_lower(part.column("text")), LETTERS)
+                places, hashes = picked_runs(seen, least_words)
+                ids = part.column("id").take(pa.array(np.searchsorted(seen.bounds, places, side="right") - 1))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(hashes.view(np.int64))], ["id", "run"])
+
+    def full(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
             for part in batches(batch, "text"):
-                text, unit, start, end = units(part.column("text"), least_words)
+                known = part.column("runs").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+                text, unit, start, end = units(part.column("text"), known, least_words)
                 ids = part.column("id").take(pa.array(text))
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, (unit, start, end))], ["id", "unit", "start", "end"])
 
-    found = texts.mapInArrow(hashed, f"id {kind}, unit bigint, start bigint, end bigint")
-    found = saved(found, folder, "units")
-    often = found.groupBy("unit").agg(F.count("*").alias("times")).where("times > 1").select("unit")
-    # Joins of written tables, so that Spark can split the partition of a very common unit.
-    often = saved(often, folder, "often")
-    repeated = saved(found.join(often, "unit"), folder, "repeated")
+    # Joins of written tables, so that Spark can split the partition of a very common run.
+    runs = saved(texts.mapInArrow(short, f"id {kind}, run bigint"), folder, "runs")
+    often = saved(runs.groupBy("run").agg(F.count("*").alias("times")).where("times > 1").select("run"), folder, "often")
+    marked = runs.join(often, "run").groupBy(F.col("id").alias("marked")).agg(F.collect_set("run").alias("runs"))
+    marked = saved(marked, folder, "marked")
+    near = texts.join(marked, F.col("id").eqNullSafe(F.col("marked"))).select("id", "text", "runs")
+    repeated = saved(near.mapInArrow(full, f"id {kind}, unit bigint, start bigint, end bigint"), folder, "repeated")
     rank = F.struct(F.isnull("id").alias("unnamed"), "id", "start")
-    first = repeated.groupBy("unit").agg(F.min(rank).alias("first"))
-    first = saved(first, folder, "first")
+    first = saved(repeated.groupBy("unit").agg(F.min(rank).alias("first"), F.count("*").alias("times")), folder, "first")
     spans = (
-        repeated.join(first, "unit")
+        repeated.join(first.where("times > 1"), "unit")
         .where(F.isnull("id") | (rank != F.col("first")))
         .groupBy("id")
         .agg(F.collect_set(F.struct("start", "end")).alias("removed"))

@@ -126,6 +126,17 @@ def test_repeats_are_cut_after_their_first_occurrence(spark):
     assert len(clean[4].text) >= len(whole[4]) - len(passage) - 3
 
 
+def test_repeats_are_cut_to_the_word_in_texts_without_sentences(spark):
+    plain = [re.sub(r"\W+", " ", prose(400 + i, 90)).lower().strip().split() for i in range(5)]
+    passages = {1: plain[4][:50], 2: plain[4][60:80]}
+    rows = [(0, " ".join(plain[0] + passages[1] + plain[0][::-1] + passages[2]))]
+    rows += [(i, " ".join([*plain[i][:37], *passage, *plain[i][37:]])) for i, passage in passages.items()]
+    clean = {r.doc_id: r for r in remove_repeats(table(spark, rows)).collect()}
+    assert clean[0].text == rows[0][1]
+    for i, passage in passages.items():
+        assert [rows[i][1][s:e] for s, e in clean[i].removed] == [" ".join(passage)]
+
+
 def test_leaks_are_found_wherever_they_stand(spark):
     items = [(i, prose(200 + i, n)) for i, n in enumerate((12, 25, 25, 60))] + [(8, None), (9, "Two words"), (None, "")]
     rows = [(i, prose(300 + i, 120)) for i in range(8)]
