@@ -5,8 +5,11 @@ To compare all runs of all documents would take more room than the documents. So
 compared first, picked by their own hashes such that each run of ``least_words`` words holds at least
 one (winnowing). Only the runs around those that occur again are compared in full.
 
+Whole lines of at least LEAST_LINE words are compared as well, so that menus, notices and other
+short lines that documents share go too.
+
 Case, punctuation and white space do not count. Of equal runs the one in the document with the
-smallest id stays, and there the first. Shorter phrases may repeat freely.
+smallest id stays, and there the first. Shorter phrases within a line may repeat freely.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from hiremap.llm.hashing import LETTERS, Words, batches, character_counts, run_h
 from hiremap.llm.scratch import saved, shared_folder, texts_of
 
 LEAST_WORDS = 20
+LEAST_LINE = 5  # words; shorter lines, such as answers and headings, are no sign of a copy
 SPAN_ID = "id of the removed spans"  # no column of a documents table has this name
 
 
@@ -50,8 +54,22 @@ def picked_runs(found: Words, least_words: int) -> tuple[np.ndarray, np.ndarray]
     return places[picked], hashes[picked]
 
 
+def short_lines(found: Words, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and hash of the whole lines that are too short to hold a run of ``least_words`` words."""
+    breaks = np.zeros(len(found.data) + 1, np.int64)
+    np.cumsum((found.data == 10) | (found.data == 13), out=breaks[1:])
+    opens = np.ones(len(found.hashes), bool)
+    opens[1:] = breaks[found.starts[1:]] > breaks[found.ends[:-1]]
+    opens[found.bounds[found.bounds < len(opens)]] = True
+    places = np.flatnonzero(opens)
+    stops = np.append(places, len(opens))[1:]
+    fits = (stops - places >= LEAST_LINE) & (stops - places < least_words)
+    places, stops = places[fits], stops[fits]
+    return places, stops, run_hashes(found.hashes, places, stops)
+
+
 def units(texts: pa.Array, known: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash, start and end (in characters of its text) of the runs that hold a ``known`` short run."""
+    """Text number, hash, start and end (in characters of its text) of ``known`` lines and of the runs around known short ones."""
     found = words(pc.utf8_lower(texts), LETTERS)
     data, offsets = text_bytes(texts)
     starts, ends = word_borders(data, offsets, LETTERS)  # the same words, before lower-casing
@@ -62,11 +80,15 @@ def units(texts: pa.Array, known: np.ndarray, least_words: int) -> tuple[np.ndar
     np.add.at(near, places + 1, -1)
     places, hashes = _runs(found, least_words)
     chosen = np.cumsum(near)[places] > 0
-    places, hashes = places[chosen], hashes[chosen]
+    lines, line_stops, line_hashes = short_lines(found, least_words)
+    again = np.isin(line_hashes, known)
+    stops = np.concatenate((places[chosen] + least_words, line_stops[again]))
+    places = np.concatenate((places[chosen], lines[again]))
+    hashes = np.concatenate((hashes[chosen], line_hashes[again]))
     text = np.searchsorted(found.bounds, places, side="right") - 1
     before = character_counts(data)
     base = before[offsets[text]]
-    return text, hashes.view(np.int64), before[starts[places]] - base, before[ends[places + least_words - 1]] - base
+    return text, hashes.view(np.int64), before[starts[places]] - base, before[ends[stops - 1]] - base
 
 
 def cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
@@ -105,6 +127,8 @@ def remove_repeats(
             for part in batches(batch, "text"):
                 seen = words(pc.utf8_lower(part.column("text")), LETTERS)
                 places, hashes = picked_runs(seen, least_words)
+                lines, _, line_hashes = short_lines(seen, least_words)
+                places, hashes = np.concatenate((places, lines)), np.concatenate((hashes, line_hashes))
                 ids = part.column("id").take(pa.array(np.searchsorted(seen.bounds, places, side="right") - 1))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(hashes.view(np.int64))], ["id", "run"])
 
@@ -125,9 +149,11 @@ def remove_repeats(
     repeated = saved(near.mapInArrow(full, f"id {kind}, unit bigint, start bigint, end bigint"), folder, "repeated")
     rank = F.struct(F.isnull("id").alias("unnamed"), "id", "start")
     first = saved(repeated.groupBy("unit").agg(F.min(rank).alias("first"), F.count("*").alias("times")), folder, "first")
+    # Where words repeat at once ("la la la"), equal runs overlap; what the first of them covers stays.
+    apart = F.col("start") >= F.col("first.start") + F.col("end") - F.col("start")
     spans = (
         repeated.join(first.where("times > 1"), "unit")
-        .where(F.isnull("id") | (rank != F.col("first")))
+        .where(F.isnull("id") | (F.col("id") != F.col("first.id")) | apart)
         .groupBy("id")
         .agg(F.collect_set(F.struct("start", "end")).alias("removed"))
     )

@@ -131,12 +131,21 @@ def test_repeats_are_cut_to_the_word_in_texts_without_sentences(spark):
     passages = {1: plain[4][:50], 2: plain[4][60:80]}
     rows = [(0, " ".join(plain[0] + passages[1] + plain[0][::-1] + passages[2]))]
     rows += [(i, " ".join([*plain[i][:37], *passage, *plain[i][37:]])) for i, passage in passages.items()]
+    rows.append((3, "la " * 60))
     clean = {r.doc_id: r for r in remove_repeats(table(spark, rows)).collect()}
-    assert clean[0].text == rows[0][1]
+    assert clean[0].text == rows[0][1] and clean[3].text == ("la " * 20).strip()
     for i, passage in passages.items():
         assert [rows[i][1][s:e] for s, e in clean[i].removed] == [" ".join(passage)]
 
 
+def test_short_lines_are_cut_only_where_they_repeat_whole(spark):
+    line = "Read more of our stories here"
+    rows = [(i, f"{prose(500 + i, 30)}\n{line}\nI agree.\n{prose(510 + i, 30)}") for i in range(3)]
+    rows.append((3, f"{prose(503, 30)} {line} {prose(513, 30)}"))
+    clean = {r.doc_id: r for r in remove_repeats(table(spark, rows)).collect()}
+    assert [[rows[i][1][s:e] for s, e in clean[i].removed] for i in range(4)] == [[], [line], [line], []]
+
+
 def test_leaks_are_found_wherever_they_stand(spark):
     items = [(i, prose(200 + i, n)) for i, n in enumerate((12, 25, 25, 60))] + [(8, None), (9, "Two words"), (None, "")]
     rows = [(i, prose(300 + i, 120)) for i in range(8)]
