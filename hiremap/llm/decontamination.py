@@ -1,7 +1,8 @@
 """Finding passages of benchmark items in documents.
 
-The documents are read in windows as long as the items are, counted in words. Only a window that
-begins with a five-word shingle of some item, and has enough of such shingles, can resemble one.
+The documents are read in windows as long as the items are, counted in words, and cut off where the
+text begins or ends. Only windows that begin or end with a five-word shingle of some item, and have
+enough of such shingles, are compared.
 Each such window gets a SimHash fingerprint of 64 bits. Items of its length are looked up by 16 blocks
 of four bits: fingerprints that differ in at most 15 bits agree in one block at least, so that none
 within this radius is missed. An exact similarity of the shingle sets, weighted by the letters of the
@@ -86,27 +87,32 @@ class Items:
         both = sum(weight for h, weight in window.items() if h in self.shingles[item])
         return both / (sum(window.values()) + self.total[item] - both)
 
-    def windows(self, hashes: np.ndarray, weights: np.ndarray, hits: np.ndarray, stops: np.ndarray):
-        """Start, size and fingerprint of the windows that can resemble an item.
+    def windows(self, hashes: np.ndarray, weights: np.ndarray, hits: np.ndarray, begins: np.ndarray, stops: np.ndarray):
+        """First and end shingle, text, fingerprint and full size of the windows that can resemble an item.
 
-        ``hits`` are the places of the items' shingles, ``stops`` where their texts end.
+        ``hits`` are the places of the items' shingles, ``begins`` and ``stops`` the borders of their
+        texts. The text is given as the number of a hit in it.
         """
         longest = max(self.sizes)
         covered = np.zeros(len(hashes) + longest + 1, np.int64)
-        np.add.at(covered, hits, 1)
+        np.add.at(covered, np.maximum(hits - longest, 0), 1)
         np.add.at(covered, hits + longest, -1)
         places = np.flatnonzero(np.cumsum(covered)[: len(hashes)])
         sums = np.zeros((len(places) + 1, 64), np.int64)
         np.cumsum(_signed(hashes[places], weights[places]), axis=0, out=sums[1:])
         known = np.concatenate(([0], np.cumsum(weights[hits])))
+        hit = np.tile(np.arange(len(hits)), 2)
         for size, least in self.least.items():
-            end = hits + size - self.k + 1  # of the window's shingles
-            shared = known[np.searchsorted(hits, end)] - known[:-1][np.arange(len(hits))]
-            fits = (end + self.k - 1 <= stops) & (shared >= SIMILARITY * least)
-            if fits.any():
-                first, last = np.searchsorted(places, hits[fits]), np.searchsorted(places, end[fits])
-                yield from zip(hits[fits].tolist(), _fingerprints(sums[last] - sums[first]).tolist(),
-                               [size] * int(fits.sum()), strict=True)
+            start = np.concatenate((hits, hits + self.k - size))
+            end = np.minimum(start + size, stops[hit]) - self.k + 1  # of the window's shingles
+            start = np.maximum(start, begins[hit])
+            shared = known[np.searchsorted(hits, end)] - known[np.searchsorted(hits, start)]
+            fits = np.flatnonzero(shared >= SIMILARITY * least)
+            fits = fits[np.unique(start[fits] * (longest + 1) + end[fits] - start[fits], return_index=True)[1]]
+            if len(fits):
+                first, last = np.searchsorted(places, start[fits]), np.searchsorted(places, end[fits])
+                yield from zip(start[fits].tolist(), end[fits].tolist(), hit[fits].tolist(),
+                               _fingerprints(sums[last] - sums[first]).tolist(), [size] * len(fits), strict=True)
 
     def leaks(self, texts: pa.Array) -> list[tuple[int, object, int, int, float]]:
         """Text number, item id, start and end in characters, and similarity of each item found."""
@@ -120,19 +126,18 @@ class Items:
         if not len(hits):
             return []
         weights = _weights(found, self.k)
-        of_text = dict(zip(hits.tolist(), text.tolist(), strict=True))
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for start, fingerprint, size in self.windows(hashes, weights, hits, found.bounds[text + 1]):
+        best: dict[tuple[int, int], tuple[float, int, int]] = {}
+        borders = found.bounds[text], found.bounds[text + 1]
+        for start, end, hit, fingerprint, size in self.windows(hashes, weights, hits, *borders):
             for item in self.near(size, fingerprint):
-                own = slice(start, start + size - self.k + 1)
-                similarity = self.similarity(item, hashes[own], weights[own])
-                key = of_text[start], item
+                similarity = self.similarity(item, hashes[start:end], weights[start:end])
+                key = int(text[hit]), item
                 if similarity >= SIMILARITY:
-                    best[key] = max(best.get(key, (0.0, 0)), (similarity, -start))
+                    best[key] = max(best.get(key, (0.0, 0, 0)), (similarity, -start, -end))
         before = character_counts(found.data) if best else None
         out = []
-        for (number, item), (similarity, start) in best.items():
-            base, last = before[found.offsets[number]], -start + self.sizes[item] - 1
+        for (number, item), (similarity, start, end) in best.items():
+            base, last = before[found.offsets[number]], -end + self.k - 2
             span = int(before[found.starts[-start]] - base), int(before[found.ends[last]] - base)
             out.append((number, self.ids[item], *span, similarity))
         return out

@@ -161,6 +161,18 @@ def test_leaks_are_found_wherever_they_stand(spark):
     assert find_leaks(table(spark, rows), none).count() == 0
 
 
+def test_changed_items_are_found_at_the_borders_of_a_text(spark):
+    items = [(i, prose(600 + i, 25)) for i in range(10)]
+    plain = [text.split() for _, text in items]
+    changes = [lambda w: ["other", *w[1:]], lambda w: w[1:], lambda w: w[:-1], lambda w: [*w[:-1], "other"]]
+    copies = [(i, " ".join(change(w))) for i, w in enumerate(plain) for change in changes]
+    places = [lambda copy: copy, lambda copy: f"{prose(700, 60)} {copy}", lambda copy: f"{copy} {prose(700, 60)}"]
+    rows = [(i, place(copy)) for i, copy in copies for place in places]
+    found = find_leaks(table(spark, [(n, text) for n, (_, text) in enumerate(rows)]),
+                       spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(n, i) for n, (i, _) in enumerate(rows)}
+
+
 def test_best_vectors_are_those_of_a_full_comparison(spark, monkeypatch):
     monkeypatch.setattr("hiremap.llm.nearest_vectors.SLICE", 100)
     monkeypatch.setattr("hiremap.llm.nearest_vectors.GROUP", 8)
