@@ -5,7 +5,9 @@ starts as one page's tree and is aligned with the others: elements of one page o
 equal neighbours become a repeated group, and texts that differ become slots. The wrapper then tells
 the article from the rest once for the host: elements that are named as menus, adverts, comments and
 the like are left out, texts that are the same on all pages belong to the frame, and without an article
-element the one with most slot text is taken. Every page is read through its host's wrapper.
+element the one with most slot text is taken. A host's pages with an article element, with only a main
+element and with neither have a wrapper each, through which they are read. A page that has none of its
+wrapper's article texts is of a rare template and is read by its own tree.
 
 Pages of equal structure are folded into one tree before they leave a task, and trees are merged in two
 steps, so that a host with many pages is no burden to one task.
@@ -135,6 +137,44 @@ def _framing(label: str, within_article: bool) -> bool:
     return name in FRAME or not FRAME.isdisjoint(words) or (name == "header" and not within_article)
 
 
+def template(found: list[Block]) -> str:
+    """The element that holds a page's article: ``article``, ``main`` or none."""
+    kind = ""
+    for path in {block.path for block in found}:
+        within = False
+        for label in path:
+            name, *words = label.split(".")
+            if _framing(label, within):
+                break
+            if name == "article":
+                return name
+            within = within or name == "main" or "main" in words
+        kind = "main" if within else kind
+    return kind
+
+
+def frame_paths(node: Node, path: tuple[str, ...] = ()) -> set[str]:
+    """Paths of the texts that are the same on all of many pages."""
+    own = {"/".join(path) for child in node[5] if child[0] == "#" and child[4] is not None and child[2] >= FIXED_PAGES}
+    return own.union(*(frame_paths(child, (*path, child[0])) for child in node[5] if child[0] != "#"))
+
+
+def article_text(page: str, wrappers: dict[str, dict[str, list[str]]]) -> str:
+    """The article of a page, given the paths of its host's wrappers by template."""
+    found = list(blocks(page))
+    if not found:
+        return ""
+    paths = wrappers[template(found)]
+    chosen = set(paths["article"])
+    texts = [b.text for b in found if "/".join(b.path) in chosen]
+    if not texts:
+        frame = set(paths["frame"])
+        rest = [b for b in found if "/".join(b.path) not in frame]
+        chosen = set(content_paths(tree(rest)))
+        texts = [b.text for b in rest if "/".join(b.path) in chosen]
+    return " ".join(texts)
+
+
 def content_paths(wrapper: Node) -> list[str]:
     """Paths of the texts that belong to the article."""
     articles: list[tuple[tuple[str, ...], Node]] = []
@@ -192,24 +232,30 @@ def _volume(node: Node) -> int:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, ``wrapper`` and the ``paths`` of its article texts, from the columns host and html."""
+    """Each ``host`` with its ``wrappers`` by template, from the columns host and html.
+
+    A wrapper has its ``expression`` and the paths of its ``article`` and ``frame`` texts.
+    """
 
     def trees(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple[str, str], Node] = {}
+        known: dict[tuple[str, str, str], Node] = {}
 
         def flush() -> pa.RecordBatch:
             part = TaskContext.get().partitionId() % GROUPS
-            hosts, nodes = [host for host, _ in known], [json.dumps(node) for node in known.values()]
+            hosts, kinds = [host for host, _, _ in known], [kind for _, kind, _ in known]
+            nodes = [json.dumps(node) for node in known.values()]
             known.clear()
             return pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array([part] * len(hosts), pa.int64()), pa.array(nodes, pa.string())],
-                ["host", "part", "tree"],
+                [pa.array(hosts, pa.string()), pa.array(kinds, pa.string()),
+                 pa.array([part] * len(hosts), pa.int64()), pa.array(nodes, pa.string())],
+                ["host", "template", "part", "tree"],
             )
 
         for batch in found:
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-                node = tree(list(blocks(page.as_py() or "")))
-                key = host, _shape(node)
+                read = list(blocks(page.as_py() or ""))
+                node = tree(read)
+                key = host, template(read), _shape(node)
                 known[key] = merged(known.get(key), node)
             if len(known) > 10_000:
                 yield flush()
@@ -225,12 +271,17 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def finish(table: pa.Table) -> pa.Table:
         done = merge(table)
         wrapper = json.loads(done.column("tree")[0].as_py())
-        return pa.table({"host": done.column("host"), "wrapper": [expression(wrapper)],
-                         "paths": pa.array([content_paths(wrapper)], pa.list_(pa.string()))})
+        article = content_paths(wrapper)
+        paths = {"article": article, "frame": sorted(frame_paths(wrapper).difference(article))}
+        return pa.table({"host": done.column("host"), "template": done.column("template"), "expression": [expression(wrapper)],
+                         **{name: pa.array([found], pa.list_(pa.string())) for name, found in paths.items()}})
 
-    parts = pages.mapInArrow(trees, "host string, part bigint, tree string")
-    parts = parts.groupBy("host", "part").applyInArrow(merge, "host string, part bigint, tree string")
-    return parts.groupBy("host").applyInArrow(finish, "host string, wrapper string, paths array<string>")
+    columns = "host string, template string, part bigint, tree string"
+    parts = pages.mapInArrow(trees, columns).groupBy("host", "template", "part").applyInArrow(merge, columns)
+    each = parts.groupBy("host", "template").applyInArrow(
+        finish, "host string, template string, expression string, article array<string>, frame array<string>")
+    return each.groupBy("host").agg(
+        F.map_from_entries(F.collect_list(F.struct("template", F.struct("expression", "article", "frame")))).alias("wrappers"))
 
 
 def _shape(node: Node) -> str:
@@ -240,13 +291,15 @@ def _shape(node: Node) -> str:
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """All rows and columns of ``pages`` but the html, with ``text``: the article, blocks joined by a space.
 
-    A null or empty page has an empty text. Pages with a null url, or one without a host, share a
-    wrapper. Repeated rows are read each. A column ``text`` is replaced.
+    A null or empty page has an empty text. Pages with a null url, or one without a host, share
+    their wrappers. Repeated rows are read each. A column ``text`` is replaced.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_column), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     small = small_batches(pages.select(host.alias("host"), F.col(html_column).alias("html")))
     folder = shared_folder(pages.sparkSession)
-    wrappers = saved(infer_wrappers(small), folder, "wrappers").select(F.col("host").alias(HOST), F.col("paths").alias(PATHS))
+    wrappers = saved(infer_wrappers(small), folder, "wrappers")
+    paths = F.transform_values("wrappers", lambda _, w: F.struct(w["article"].alias("article"), w["frame"].alias("frame")))
+    wrappers = wrappers.select(F.col("host").alias(HOST), paths.alias(PATHS))
     rest = [c for c in pages.columns if c not in (html_column, "text")]
     joined = pages.join(wrappers, host == F.col(HOST)).select(*rest, F.col(html_column).alias("text"), PATHS)
     at = len(rest)
@@ -254,9 +307,8 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     def read(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
             texts = []
-            for page, paths in zip(batch.column(at), batch.column(at + 1).to_pylist(), strict=True):
-                chosen = set(paths)
-                texts.append(" ".join(b.text for b in blocks(page.as_py() or "") if "/".join(b.path) in chosen))
+            for page, paths in zip(batch.column(at), batch.column(at + 1), strict=True):
+                texts.append(article_text(page.as_py() or "", dict(paths.as_py())))
             yield pa.RecordBatch.from_arrays([*batch.columns[:at], pa.array(texts, pa.string())], batch.schema.names[:-1])
 
     return joined.mapInArrow(read, joined.drop(PATHS).schema)

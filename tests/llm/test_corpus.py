@@ -266,6 +266,15 @@ def test_articles_are_read_through_the_wrapper(spark):
     assert [found[i] for i in (900, 901, 902, 903)] == ["", "", "plain words", "cut off he"]
 
 
+def test_each_template_of_a_host_keeps_its_articles(spark):
+    kinds = [("<article>", "</article>"), ("<main>", "</main>"), ("<div class=story>", "</div>"), ("<section><div>", "</div></section>")]
+    stories = {i: prose(800 + i, 40) for i in range(40)}
+    pages = [(i, "http://mixed.org/" if i % 8 < 4 else None, f"<div class=menu><p>Home</p></div>{kinds[i % 4][0]}<p>{story}</p>{kinds[i % 4][1]}")
+             for i, story in stories.items() if i % 4 < 3 or i < 8]
+    found = extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: stories[i] for i, _, _ in pages}
+
+
 def test_derived_records_refer_to_their_response(spark):
     schema = "record_id string, target_uri string, date string, headers string, payload string, payload_digest string"
     rows = [("<urn:uuid:1>", "http://a.org", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: x", "<p>Hé<p>you", None),
