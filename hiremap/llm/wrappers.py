@@ -4,8 +4,8 @@ A wrapper is a regular expression without unions over the elements and texts of
 starts as one page's tree and is aligned with the others: elements of one page only become optional,
 equal neighbours become a repeated group, and texts that differ become slots. The wrapper then tells
 the article from the rest once for the host: elements that are named as menus, adverts, comments and
-the like are left out, texts that are the same on all pages belong to the frame, and without an article
-element the one with most slot text is taken. A host's pages with an article element, with only a main
+the like are left out, and the rest of an article or main element is kept. Without one, texts that are
+the same on all pages belong to the frame, and the element with most slot text is taken. A host's pages with an article element, with only a main
 element and with neither have a wrapper each, through which they are read. A page that has none of its
 wrapper's article texts is of a rare template and is read by its own tree.
 
@@ -191,6 +191,7 @@ def content_paths(wrapper: Node) -> list[str]:
     search(wrapper, ())
     inner = [(p, n) for path, node in articles if not node[0].startswith("article") for p, n in _elements(node, path)]
     found = [a for a in articles if a[1][0].startswith("article")] + inner or articles
+    marked = bool(found)
     if not found:
         path, node = (), wrapper
         while True:  # go down as long as one element holds most of the text
@@ -212,6 +213,8 @@ def content_paths(wrapper: Node) -> list[str]:
 
     for path, node in found:
         collect(node, path)
+    if marked:
+        return sorted(slots | fixed)
     return sorted(slots or fixed)  # without slots, all pages are copies of one article
 
 

@@ -275,6 +275,13 @@ def test_each_template_of_a_host_keeps_its_articles(spark):
     assert {r.page_id: r.text for r in found} == {i: stories[i] for i, _, _ in pages}
 
 
+def test_equal_texts_within_articles_stay_on_any_number_of_pages(spark):
+    pages = [(i, f"http://{kind}.org/", f"<{kind}><h2>Summary</h2><p>{prose(900 + i, 20)}</p></{kind}>")
+             for kind in ("article", "main") for i in range(12)]
+    found = extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert len(found) == 24 and all(r.text == f"Summary {prose(900 + r.page_id, 20)}" for r in found)
+
+
 def test_derived_records_refer_to_their_response(spark):
     schema = "record_id string, target_uri string, date string, headers string, payload string, payload_digest string"
     rows = [("<urn:uuid:1>", "http://a.org", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nServer: x", "<p>Hé<p>you", None),
