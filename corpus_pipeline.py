@@ -20,11 +20,12 @@ from hiremap.operators.joins import bounded_broadcast
 
 #: Ids that are broadcast to leave out their documents; more of them are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+ROW = "row of the document"  # no column of a documents table has this name
 
 
-def _leave_out(docs: DataFrame, ids: DataFrame) -> DataFrame:
+def _leave_out(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     ids = saved(ids, shared_folder(docs.sparkSession), "left-out")
-    return docs.join(bounded_broadcast(ids, BROADCAST_IDS), "doc_id", "left_anti")
+    return docs.join(bounded_broadcast(ids, BROADCAST_IDS), key, "left_anti")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +35,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without the near copies of a document with a smaller id."""
-    groups = near_copies(docs)
-    return _leave_out(docs, groups.where("component_id < doc_id").select("doc_id")).select(docs.columns)
+    """One row of each group of near copies: that with the smallest id, null ids last.
+
+    Ids may repeat or be null, so rows are told apart by their place in the files of ``docs``.
+    """
+    place = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    order = F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id")
+    rows = docs.withColumn(ROW, F.struct(*order, *place))
+    groups = near_copies(rows, id_column=ROW)
+    return _leave_out(rows, groups.where(F.col("component_id") != F.col(ROW)).select(ROW), ROW).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

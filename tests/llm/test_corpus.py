@@ -16,6 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each_group
 from hiremap.llm import language_model
 from hiremap.llm.archive import as_warc, derive_records, digest
 from hiremap.llm.decontamination import find_leaks
@@ -85,6 +86,15 @@ def test_near_copies_in_several_blocks(spark, monkeypatch, texts):
     assert Counter(map(tuple, found.collect())) == exact_components(texts, 5, 80)
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark, scratch):
+    rows = [(1, prose(1, 90)), (1, prose(1, 90)), (1, prose(2, 90)), (None, prose(1, 90)), (None, prose(3, 90)), (None, prose(3, 90)),
+            (None, prose(2, 90)), (7, prose(4, 90)), (5, prose(4, 90))]
+    table(spark, rows).repartition(3).write.parquet(f"{scratch}/copies")
+    kept = one_of_each_group(spark, spark.read.parquet(f"{scratch}/copies"), "").collect()
+    expected = [(1, prose(1, 90)), (1, prose(2, 90)), (None, prose(3, 90)), (5, prose(4, 90))]
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t in expected)
+
+
 def test_packing_keeps_every_token_once(spark, texts):
     from tokenizers import Tokenizer
 
