@@ -54,6 +54,8 @@ class LineIndex:
 
     def __init__(self, spark: SparkSession, folder: str, least: int = LEAST_CHARACTERS):
         self.spark, self.folder, self.least = spark, folder.rstrip("/"), least
+        # Let Spark split the references of one very common line, although that takes one more shuffle.
+        spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
 
     def _batches(self) -> dict[str, str]:
         """Folders of the finished batches by name, the newest first. A batch is finished once it has filters."""
@@ -193,7 +195,7 @@ class LineIndex:
     def counts(self) -> DataFrame:
         """``key``, ``documents`` and ``first`` (smallest id, null ids last) of all lines held more than once."""
         references = self._stored("references")
-        suspects = self._stored("filters").where("key is not null").select("key").distinct()
+        suspects = self._stored("filters").where("key is not null").select("key")
         held = references.join(suspects, "key", "left_semi").groupBy("key", "id").agg(F.sum("sign").alias("n"))
         return held.where("n > 0").groupBy("key").agg(F.count("*").alias("documents"), F.min("id").alias("first")).where("documents > 1")
 
