@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -215,10 +216,7 @@ def naf_label_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all offer runs into a fresh current-offer table, one row per offer id."""
     r = _raw(spark, tables_dir)
-    import uuid
-
-    path = f"{work_root(spark)}/loads/current_offers_{uuid.uuid4().hex}"
-    return upsert_offer_rows(spark, path, r.offres)
+    return upsert_offer_rows(_warehouse(spark), f"current_offers_{uuid.uuid4().hex}", r.offres)
 
 
 def _stream_paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
@@ -235,10 +233,10 @@ def ingest_new_offer_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def maintain_current_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the current-offer table up to date from the offer file stream."""
+    """Keep the current offers up to date from the offer file stream."""
     tune(spark)
     source = stream_path(tables_dir, "offres")
-    return offer_streams.maintain_current_offers(spark, source, *_stream_paths(spark, "current_offers", source))
+    return offer_streams.maintain_current_offers(spark, source, _stream_paths(spark, "current_offers", source)[1])
 
 
 def daily_offer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,19 +77,21 @@ def keep_first(
     """
     keys = list(keys)
     wanted = [c for c in (columns or df.columns) if c not in keys]
-    ordering: list[Column] = []
-    from_order: dict[str, str] = {}
-    for i, k in enumerate(order):
-        ordering.extend(_key_fields(df, k, i))
-        if not k.descending and k.column not in from_order:
-            from_order[k.column] = f"_k{i}"
-    payload = [c for c in wanted if c not in from_order]
+    ordering = [field for i, k in enumerate(order) for field in _key_fields(df, k, i)]
+    payload = [c for c in wanted if c not in _in_order(order)]
     winner = F.min(F.struct(*ordering, F.struct(*payload).alias("row"))).alias(_WINNER)
-    picked = [
-        F.col(f"{_WINNER}.{from_order[c]}").alias(c) if c in from_order else F.col(f"{_WINNER}.row.{c}").alias(c)
-        for c in wanted
-    ]
-    return df.groupBy(*keys).agg(winner).select(*keys, *picked)
+    return df.groupBy(*keys).agg(winner).select(*keys, *winner_columns(F.col(_WINNER), order, wanted))
+
+
+def _in_order(order: Sequence[SortKey]) -> dict[str, str]:
+    """Columns that are read back from the order terms of a winner, with the field that holds each."""
+    return {k.column: f"_k{i}" for i, k in reversed(list(enumerate(order))) if not k.descending}
+
+
+def winner_columns(winner: Column, order: Sequence[SortKey], columns: Sequence[str]) -> list[Column]:
+    """``columns`` of the row that ``keep_first`` chose under ``order``, from the struct that it keeps for each key."""
+    held = _in_order(order)
+    return [(winner[held[c]] if c in held else winner["row"][c]).alias(c) for c in columns]
 
 
 def keep_first_without(df: DataFrame, keys: Sequence[str], order: Sequence[SortKey], heavy: str) -> DataFrame:

@@ -1,71 +1,43 @@
-"""The current-offer table: one row per offer id, whatever the order of the loads.
+"""The current offers: one row per offer id, whatever the order of the loads.
 
-The table keeps the winning raw row of every offer (the cleaned id plus the raw
-columns), so that any later load can apply the same choice again: the latest
+Both ways of keeping them store the winning raw row of every offer (the cleaned id plus
+the raw columns), so that any later load can apply the same choice again: the latest
 ``run_date``, then the latest ``date_creation`` (nulls last), then the smallest
 remaining raw columns. Because the choice depends only on the rows, loading runs in
-any order, twice, or all at once gives the same table.
+any order, twice, or all at once gives the same offers.
 
-It is partitioned by the month in which an offer was created. Daily extracts mostly
-repeat recent offers, so that a load rewrites a few months and leaves the others alone.
+``upsert_offers`` merges a load into a catalog table and rebuilds that table, which suits
+large and rare loads. For frequent small ones, ``streaming.offers.maintain_current_offers``
+keeps the rows in the state of a stream and changes only those that a load touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from hiremap.functions import utc_date
 from hiremap.plans.staging import (
     STAGE_OFFER_COLUMNS,
     keyed_offers,
     offer_core_columns,
     pick_offer_rows,
 )
-from hiremap.sinks.versioned import VersionedTable
-from hiremap.sources.schemas import OFFER_RAW_SCHEMA
-
-MONTH = "creation_month"
-
-# Stored state: the cleaned id, the raw columns of the kept row and the partition.
-CURRENT_STATE_SCHEMA = StructType(
-    [StructField("offre_id", StringType()), *OFFER_RAW_SCHEMA.fields, StructField(MONTH, StringType())]
-)
-
-
-def merge_offer_rows(table: VersionedTable, incoming_raw: DataFrame) -> None:
-    """Load ``incoming_raw`` into the table, rewriting only the months that hold its offers.
-
-    An offer stays in the month it first came with, even if a later row gives another creation
-    date: it can never be in two partitions. Of the other months only the ids are read.
-    """
-    current = table.read()
-    incoming = keyed_offers(incoming_raw)
-    month = F.coalesce(F.date_format(utc_date("date_creation"), "yyyy-MM"), F.lit("unknown"))
-    months = (
-        incoming.groupBy("offre_id")
-        .agg(F.min(month).alias("first_month"))
-        .join(current.select("offre_id", MONTH), "offre_id", "left")
-        .select("offre_id", F.coalesce(MONTH, "first_month").alias(MONTH))
-    )
-    touched = [row[MONTH] for row in months.select(MONTH).distinct().collect()]
-    rows = current.where(F.col(MONTH).isin(touched)).unionByName(incoming.join(months, "offre_id"))
-    table.write(pick_offer_rows(rows), table.next_version())
+from hiremap.sinks.tables import Warehouse
 
 
 def current_offer_view(state: DataFrame) -> DataFrame:
-    """Staged columns of the current table plus the run that last wrote each row."""
+    """Staged columns of the current offers plus the run that last wrote each row."""
     cols = offer_core_columns(state)
     return state.select(*cols, F.col("run_date")).select(*STAGE_OFFER_COLUMNS, "run_date")
 
 
-def upsert_offers(spark: SparkSession, path: str, incoming_raw: DataFrame) -> DataFrame:
-    """Load one or more runs into the versioned current table at ``path``.
+def upsert_offers(warehouse: Warehouse, name: str, incoming_raw: DataFrame) -> DataFrame:
+    """Load one or more runs into the table ``staging.<name>`` and return its staged view.
 
-    Returns the staged view of the table. Loading the same rows again writes the same
-    rows again, so a rerun changes nothing.
+    Loading the same rows again writes the same rows again, so a rerun changes nothing.
     """
-    table = VersionedTable(spark, path, CURRENT_STATE_SCHEMA)
-    merge_offer_rows(table, incoming_raw)
-    return current_offer_view(table.read())
+    rows = keyed_offers(incoming_raw)
+    current = warehouse.stored_rows("staging", name)
+    if current is not None:
+        rows = current.unionByName(rows)
+    return current_offer_view(warehouse.write_table(pick_offer_rows(rows), "staging", name))

@@ -127,7 +127,7 @@ def keyed_offers(raw: DataFrame) -> DataFrame:
     )
 
 
-def _offer_order(keyed: DataFrame) -> list[SortKey]:
+def offer_order(keyed: DataFrame) -> list[SortKey]:
     """Latest ``run_date``, latest ``date_creation``, then the smallest remaining raw columns."""
     rest = [c for c in keyed.columns if c not in ("offre_id", "run_date", "date_creation")]
     return [latest("run_date"), latest("date_creation"), *[smallest(c) for c in rest]]
@@ -140,7 +140,7 @@ def pick_offer_rows(keyed: DataFrame) -> DataFrame:
     (nulls last), then the smallest remaining raw columns in table order (nulls
     first).
     """
-    return keep_first(keyed, ["offre_id"], _offer_order(keyed))
+    return keep_first(keyed, ["offre_id"], offer_order(keyed))
 
 
 def dedupe_offers(raw: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def dedupe_offers_without_description(raw: DataFrame) -> DataFrame:
     keyed = keyed_offers(raw)
     if "description" not in keyed.columns:
         return pick_offer_rows(keyed)
-    return keep_first_without(keyed, ["offre_id"], _offer_order(keyed), "description")
+    return keep_first_without(keyed, ["offre_id"], offer_order(keyed), "description")
 
 
 def valid_offer_condition() -> F.Column:

@@ -1,4 +1,4 @@
-"""Sinks: catalog layers, run partitions, stock loads, versioned and clustered tables."""
+"""Sinks: catalog layers, run partitions, stock loads and clustered tables."""
 
 from hiremap.sinks.storage import checkpoint_root, work_root
 from hiremap.sinks.tables import (
@@ -7,10 +7,8 @@ from hiremap.sinks.tables import (
     write_clustered,
     write_run_partition,
 )
-from hiremap.sinks.versioned import VersionedTable
 
 __all__ = [
-    "VersionedTable",
     "Warehouse",
     "checkpoint_root",
     "load_stock_snapshot",

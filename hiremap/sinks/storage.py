@@ -1,4 +1,4 @@
-"""Where jobs write, and the small file-system queries versioned tables need.
+"""Where jobs write, and the small file-system queries that incremental loads need.
 
 Tables produced by jobs go under a shared folder taken from the session's
 ``spark.checkpoint.dir`` (the cluster-wide location every executor can reach), or

@@ -60,6 +60,16 @@ class Warehouse:
         writer.saveAsTable(f"{layer}.{name}")
         return self.spark.table(f"{layer}.{name}")
 
+    def stored_rows(self, layer: str, name: str) -> DataFrame | None:
+        """The rows of ``layer.name`` read from its files, so that it can be rebuilt from them; None if there is no such table."""
+        if not self.spark.catalog.tableExists(f"{layer}.{name}"):
+            return None
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}").where("col_name = 'Location'")
+        # Spark refuses to overwrite a table from an equal read of its files; the option tells the two apart.
+        # It is safe here, as each rebuild has a folder of its own.
+        reader = self.spark.read.schema(self.spark.table(f"{layer}.{name}").schema).option("mergeSchema", False)
+        return reader.parquet(about.first()["data_type"])
+
     def write_documented_table(
         self,
         df: DataFrame,

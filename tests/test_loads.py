@@ -1,4 +1,4 @@
-"""Keyed dedupe, idempotent upserts, versioned tables and the offer streams."""
+"""Keyed dedupe, idempotent upserts and the offer streams."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hiremap.operators.dedupe import SortKey, keep_first, keep_first_without, latest, smallest
 from hiremap.plans import staging
-from hiremap.plans.current_offers import CURRENT_STATE_SCHEMA, upsert_offers
-from hiremap.sinks import VersionedTable
+from hiremap.plans.current_offers import upsert_offers
+from hiremap.sinks import Warehouse
 from hiremap.sources import read_raw
 from hiremap.sources.schemas import OFFER_RAW_SCHEMA
 from hiremap.streaming.offers import ingest_new_files, maintain_current_offers
@@ -58,15 +58,15 @@ def _chunks(runs, n):
 def test_upsert_run_by_run_equals_dedupe(spark, sf0001, scratch):
     raw = read_raw(spark, sf0001, "offres")
     runs = _runs(raw)
-    path = os.path.join(scratch, "current")
+    tables = Warehouse(spark, scratch), "run_by_run"
     # The first runs one load each, in date order, then the rest in a few loads;
     # one load is applied twice.
     loads = [[d] for d in runs[:4]] + _chunks(runs[4:], 3)
     for i, days in enumerate(loads):
-        view = upsert_offers(spark, path, raw.where(F.col("run_date").isin(days)))
+        view = upsert_offers(*tables, raw.where(F.col("run_date").isin(days)))
         if i == 2:
             before = sorted(map(tuple, view.collect()), key=repr)
-            view = upsert_offers(spark, path, raw.where(F.col("run_date").isin(days)))
+            view = upsert_offers(*tables, raw.where(F.col("run_date").isin(days)))
             assert sorted(map(tuple, view.collect()), key=repr) == before
     final = sorted(map(tuple, view.collect()), key=repr)
     deduped = staging.dedupe_offers(raw).drop("offre_id")
@@ -80,48 +80,38 @@ def test_upsert_run_by_run_equals_dedupe(spark, sf0001, scratch):
 def test_upsert_out_of_order_and_all_at_once_agree(spark, sf0001, scratch):
     raw = read_raw(spark, sf0001, "offres")
     runs = _runs(raw)
-    backwards = os.path.join(scratch, "backwards")
+    warehouse = Warehouse(spark, scratch)
     # Newest loads first, oldest last.
     for days in reversed(_chunks(runs, 3)):
-        view_b = upsert_offers(spark, backwards, raw.where(F.col("run_date").isin(days)))
-    at_once = upsert_offers(spark, os.path.join(scratch, "at_once"), raw)
+        view_b = upsert_offers(warehouse, "backwards", raw.where(F.col("run_date").isin(days)))
+    at_once = upsert_offers(warehouse, "at_once", raw)
     assert sorted(map(tuple, view_b.collect()), key=repr) == sorted(map(tuple, at_once.collect()), key=repr)
 
 
-def test_versioned_table_skips_committed_versions(spark, scratch):
-    table = VersionedTable(spark, os.path.join(scratch, "t"), CURRENT_STATE_SCHEMA)
-    assert table.read().count() == 0
-    empty = spark.createDataFrame([], CURRENT_STATE_SCHEMA)
-    assert table.write(empty, 3) is True
-    assert table.write(empty, 3) is False
-    assert table.versions() == [3]
-
-
 def _offer(offer, created, run, title):
     """A made-up raw offer."""
     values = {"id_offre": offer, "date_creation": created, "run_date": run, "intitule": title}
     return tuple(values.get(name) for name in OFFER_RAW_SCHEMA.fieldNames())
 
 
-def test_load_rewrites_only_the_months_it_touches(spark, scratch):
+def test_later_loads_replace_offers_and_keep_the_others(spark, scratch):
     january, march, run = dt.datetime(2024, 1, 5, 12), dt.datetime(2024, 3, 5, 12), dt.date(2024, 3, 10)
     first = [_offer("a", january, run, "OLD"), _offer("b", march, run, "OLD"), _offer("c", None, run, "OLD")]
-    upsert_offers(spark, scratch, spark.createDataFrame(first, OFFER_RAW_SCHEMA))
-    table = VersionedTable(spark, scratch, CURRENT_STATE_SCHEMA)
-    before = table.partitions()
-    assert sorted(before) == ["creation_month=2024-01", "creation_month=2024-03", "creation_month=unknown"]
-
-    # A known offer, now with another creation date, and a new one.
+    # A known offer, now with another creation date, and a new one; then an offer that arrives late, and a repeat.
     second = [_offer("b", january, run + dt.timedelta(1), "NEW"), _offer("d", march, run, "NEW")]
-    view = upsert_offers(spark, scratch, spark.createDataFrame(second, OFFER_RAW_SCHEMA))
-    after = table.partitions()
-    assert {name for name in after if after[name] != before[name]} == {"creation_month=2024-03"}
-    titles = view.select("offre_id", "intitule_poste").collect()
-    assert sorted(map(tuple, titles)) == [("a", "OLD"), ("b", "NEW"), ("c", "OLD"), ("d", "NEW")]
-
-    nothing = upsert_offers(spark, scratch, spark.createDataFrame([], OFFER_RAW_SCHEMA))
-    assert nothing.count() == 4
-    assert table.partitions() == after
+    third = [_offer(" a\t", march, run - dt.timedelta(9), "LATE"), second[1], _offer(None, march, run, "NO ID")]
+    warehouse = Warehouse(spark, scratch)
+    for number, rows in enumerate([[], first, second, third, []]):
+        table = spark.createDataFrame(rows, OFFER_RAW_SCHEMA)
+        loaded = upsert_offers(warehouse, "made_up", table)
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        table.write.parquet(f"{scratch}/in/{number}")
+        streamed = maintain_current_offers(spark, f"{scratch}/in/*", f"{scratch}/progress")
+        expected = [[], list("abc"), list("abcd"), list("abcd"), list("abcd")][number]
+        titles = {o: "NEW" if o == "d" or (o == "b" and number > 1) else "OLD" for o in expected}
+        for view in (loaded, streamed):
+            assert dict(map(tuple, view.select("offre_id", "intitule_poste").collect())) == titles
+            assert view.count() == len(titles)
 
 
 def _land_runs(spark, sf0001, folder, groups):
@@ -161,11 +151,11 @@ def test_stream_upkeep_equals_upsert(spark, sf0001, scratch):
     groups = list(reversed(_chunks(runs, 6)))
     _land_runs(spark, sf0001, landing, groups[:3])
     src = os.path.join(landing, "*")
-    dest, ckpt = os.path.join(scratch, "current"), os.path.join(scratch, "ckpt")
-    maintain_current_offers(spark, src, dest, ckpt, max_files_per_trigger=2)
+    ckpt = os.path.join(scratch, "ckpt")
+    maintain_current_offers(spark, src, ckpt, max_files_per_trigger=2)
     _land_runs(spark, sf0001, landing, groups[3:])
-    streamed = maintain_current_offers(spark, src, dest, ckpt, max_files_per_trigger=2)
-    batch = upsert_offers(spark, os.path.join(scratch, "batch"), raw)
+    streamed = maintain_current_offers(spark, src, ckpt, max_files_per_trigger=2)
+    batch = upsert_offers(Warehouse(spark, scratch), "batch", raw)
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
     assert OFFER_RAW_SCHEMA.fieldNames()[0] == "id_offre"
     assert isinstance(runs[0], dt.date)
