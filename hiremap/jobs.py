@@ -22,6 +22,7 @@ from hiremap.functions import company_name_key
 from hiremap.operators import fuzzy, lifecycle
 from hiremap.plans import checks, costs, dashboard, enrich, history, landing, market, staging
 from hiremap.plans.current_offers import upsert_offers as upsert_offer_rows
+from hiremap.plans.figures import DashboardFigures
 from hiremap.session import tune
 from hiremap.sinks import Warehouse, load_stock_snapshot, work_root, write_clustered, write_run_partition
 from hiremap.sources import partition_range, read_raw
@@ -85,14 +86,19 @@ def _communes_full(r: RawTables) -> DataFrame:
 
 
 def _detail(r: RawTables) -> DataFrame:
+    return _detail_of(r, _offers_full(r))
+
+
+def _detail_of(r: RawTables, offers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return enrich.offer_detail(
-        _offers_full(r),
+        offers,
         _sites_full(r),
         _units(r),
         _communes_full(r),
         staging.stage_departments(r.geo_departements),
         staging.stage_regions(r.geo_regions),
         r.naf_labels,
+        keep,
     )
 
 
@@ -483,6 +489,17 @@ def quarterly_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _warehouse(spark).write_table(report, "marts", "quarterly_market_report")
 
 
+def dashboard_figures_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the dashboard's figures up to date with the runs since the last call, and list all that ever changed."""
+    r = _raw(spark, tables_dir)
+    name = hashlib.sha256(tables_dir.encode()).hexdigest()[:16]
+    store = DashboardFigures(spark, f"{work_root(spark)}/figures/{name}")
+    new = store.after_last_run(r.offres)
+    runs = new.agg(F.min("run_date"), F.max("run_date")).first()
+    store.load_runs(_detail_of(r, staging.offer_versions(new), ["run_date", "valid"]), *runs)
+    return store.figures()
+
+
 def publish_dashboard_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the offer detail and its three aggregates, and compare the offers that they count."""
     wh = _warehouse(spark)

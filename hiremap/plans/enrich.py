@@ -13,6 +13,8 @@ Join plan, chosen for a large offer table and a register of millions of sites:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -203,11 +205,12 @@ def offer_detail(
     departments: DataFrame,
     regions: DataFrame,
     labels: DataFrame,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per valid offer with employer, industry label, geography and salary.
 
     Row count equals ``offers`` (one row per offer id): every join is a left join
-    on a key that is unique on the right side.
+    on a key that is unique on the right side. ``keep`` names further columns of ``offers`` to keep.
     """
     comp = companies(sites, units)
     geo = bounded_broadcast(geography(communes, departments, regions))
@@ -223,6 +226,7 @@ def offer_detail(
         "code_commune",
         "salaire_annuel_min",
         "salaire_annuel_max",
+        *keep,
     )
     with_company = left_join_keyed(o, comp, "siret", spread_by=["offre_id"])
     with_geo = with_company.join(geo, "code_commune", "left")
@@ -259,6 +263,7 @@ def offer_detail(
         "salaire_annuel_min",
         "salaire_annuel_max",
         salary_mean.alias("salaire_annuel"),
+        *keep,
     )
 
 

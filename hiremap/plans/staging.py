@@ -178,17 +178,30 @@ def filter_occupations(
 
 def stage_offers_full(raw: DataFrame) -> DataFrame:
     """One cleaned, deduplicated, valid row per offer id, with codes and salary."""
-    kept = dedupe_offers_without_description(raw)
+    return _clean_kept_offers(dedupe_offers_without_description(raw)).where("valid").drop("valid")
+
+
+def offer_versions(raw: DataFrame) -> DataFrame:
+    """Each offer as every run showed it: the rows of ``stage_offers_full`` had the extracts ended with that run.
+
+    One row per offer id and run date in which it was seen. Offers that are not ``valid`` stay, as they
+    end what an earlier run showed.
+    """
+    keyed = keyed_offers(raw).where(F.col("run_date").isNotNull())
+    order = [k for k in offer_order(keyed) if k.column != "run_date"]
+    return _clean_kept_offers(keep_first_without(keyed, ["offre_id", "run_date"], order, "description"))
+
+
+def _clean_kept_offers(kept: DataFrame) -> DataFrame:
     coded = kept.select(
         "*",
         clean_label("intitule").alias("intitule_poste"),
         canonical_code("lieu_travail_code_postal").alias("code_postal"),
         canonical_code("lieu_travail_commune").alias("code_commune"),
-    ).where(
-        (F.col("intitule_poste") != "")
-        & (F.col("code_postal").isNotNull() | F.col("code_commune").isNotNull())
     )
+    located = F.col("code_postal").isNotNull() | F.col("code_commune").isNotNull()
     staged = coded.select(
+        ((F.coalesce("intitule_poste", F.lit("")) != "") & located).alias("valid"),
         F.col("offre_id"),
         F.col("intitule_poste"),
         fold_accents(F.col("intitule_poste")).alias("intitule_poste_normalized"),
@@ -219,6 +232,7 @@ def stage_offers_full(raw: DataFrame) -> DataFrame:
         "salaire_annuel_min",
         "salaire_annuel_max",
         "run_date",
+        "valid",
     )
 
 
