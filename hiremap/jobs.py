@@ -20,12 +20,14 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from hiremap.functions import company_name_key
 from hiremap.operators import fuzzy, lifecycle
-from hiremap.plans import checks, costs, dashboard, enrich, history, landing, market, staging
+from hiremap.plans import checks, costs, dashboard, enrich, history, landing, market, register_history, staging
 from hiremap.plans.current_offers import upsert_offers as upsert_offer_rows
 from hiremap.plans.figures import DashboardFigures
 from hiremap.session import tune
 from hiremap.sinks import Warehouse, load_stock_snapshot, work_root, write_clustered, write_run_partition
 from hiremap.sources import partition_range, read_raw
+from hiremap.sources.changed_files import read_changed_files
+from hiremap.sources.fields import land_all_fields, page_fields
 from hiremap.sources.files import NAF_LABEL_SCHEMA
 from hiremap.sources.pages import read_offer_pages, split_landed
 from hiremap.sources.schemas import OFFER_RAW_SCHEMA
@@ -260,6 +262,28 @@ def daily_offer_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _warehouse(spark).write_table(_detail(r), "marts", "mart_offer_detail_from_pages")
 
 
+def offer_page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List every field of the landed API offers, and land them with a column for each.
+
+    Writes ``raw.offers_all_fields`` and, for pages that are not valid JSON, ``raw.offer_pages_unread``.
+    """
+    pages = _raw(spark, tables_dir).offre_pages
+    warehouse = _warehouse(spark)
+    found = warehouse.write_table(page_fields(pages), "raw", "offer_page_fields")
+    offers, unread = land_all_fields(pages, found)
+    warehouse.write_table(offers, "raw", "offers_all_fields")
+    warehouse.write_table(unread, "raw", "offer_pages_unread")
+    return found.drop("noms")
+
+
+def offers_of_changed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw offers from files whose columns and types changed; ``raw.offer_file_types`` lists each file's types."""
+    tune(spark)
+    rows, types = read_changed_files(spark, folder)
+    _warehouse(spark).write_table(types, "raw", "offer_file_types")
+    return rows
+
+
 # ---------------------------------------------------------------- raw selections
 
 
@@ -369,6 +393,18 @@ def offers_with_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.offers_with_company(_offers_full(r), _sites_full(r), _units(r))
 
 
+def offers_with_employer_at_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged offers with their employer as the register knew it when they were published.
+
+    The register's history is written first, each version with the period in which it holds.
+    """
+    r = _raw(spark, tables_dir)
+    warehouse = _warehouse(spark)
+    sites = warehouse.write_table(register_history.site_history(r.etablissements), "intermediate", "site_history")
+    units = warehouse.write_table(register_history.unit_history(r.unites_legales), "intermediate", "unit_history")
+    return register_history.offers_with_employer_at_publication(_offers_full(r), sites, units)
+
+
 def offers_with_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _raw(spark, tables_dir)
     return enrich.offers_with_geography(

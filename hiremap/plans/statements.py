@@ -755,6 +755,29 @@ select offre_id, siret, intitule_poste, date_publication, run_date
 from o where siret in (select siret from closed)
 """
 
+def _held(table: str, key: str, day: str, columns: str) -> str:
+    """The version of ``key`` in ``table`` that holds on ``day``: the last that is not later, else the first."""
+    order = {
+        "etablissements": "siren, nomenclature_activite_principale, libelle_commune, code_postal, code_commune, etat_administratif, date_debut",
+        "unites_legales": "denomination, categorie_juridique, activite_principale, tranche_effectifs, etat_administratif",
+    }[table]
+    nulls_first = ", ".join(f"t.{c.strip()} nulls first" for c in order.split(","))
+    column = "siret" if table == "etablissements" else "siren"
+    late = f"coalesce(t.run_date > {day}, false)"
+    return f"""
+left join lateral (select {columns} from {table} t where {_id('t.' + column)} = {key} and {key} <> ''
+  order by {late}, case when {late} then t.run_date end, t.run_date desc, {nulls_first} limit 1)"""
+
+
+OFFERS_WITH_EMPLOYER_AT_PUBLICATION = f"""
+select o.offre_id, o.date_publication, o.siret, s.date_registre, s.siren, s.etat_administratif, s.code_naf, u.denomination
+from ({STAGE_OFFERS_FULL}) o
+{_held('etablissements', 'o.siret', 'o.date_publication', f"""t.run_date as date_registre, {_id('t.siren')} as siren,
+  {_trim_null('t.etat_administratif')} as etat_administratif,
+  {_NAF.replace('activite_principale', 't.nomenclature_activite_principale')} as code_naf""")} s on true
+{_held('unites_legales', 's.siren', 'o.date_publication', f"{_trim_null('t.denomination')} as denomination")} u on true"""
+
+
 PUBLICATION_DELAYS = f"""
 with first as (
   select departement, offre_id, min(run_date) as first_run, min(date_creation) as created
@@ -800,6 +823,7 @@ JOB_STATEMENTS = {
     "stage_communes_full": STAGE_COMMUNES_FULL,
     "commune_postal_codes": COMMUNE_POSTAL_CODES,
     "offers_with_company": OFFERS_WITH_COMPANY,
+    "offers_with_employer_at_publication": OFFERS_WITH_EMPLOYER_AT_PUBLICATION,
     "offers_with_geography": OFFERS_WITH_GEOGRAPHY,
     "establishment_locations": ESTABLISHMENT_LOCATIONS,
     "label_sectors": LABEL_SECTORS,

@@ -62,3 +62,12 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def files_below(spark: SparkSession, path: str) -> list[str]:
+    """Paths of all files in ``path`` and the folders below it."""
+    fs, p = _fs(spark, path)
+    found, names = fs.listFiles(p, True), []
+    while found.hasNext():
+        names.append(found.next().getPath().toString())
+    return names
