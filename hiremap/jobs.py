@@ -20,7 +20,7 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from hiremap.functions import company_name_key
 from hiremap.operators import fuzzy, lifecycle
-from hiremap.plans import checks, costs, dashboard, enrich, history, landing, market, register_history, staging
+from hiremap.plans import checks, costs, dashboard, enrich, history, landing, market, register_history, reposts, staging
 from hiremap.plans.current_offers import upsert_offers as upsert_offer_rows
 from hiremap.plans.figures import DashboardFigures
 from hiremap.session import tune
@@ -346,6 +346,11 @@ def dedupe_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reposted_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each offer with the job that it belongs to, however often that was posted."""
+    return reposts.reposted_offers(staging.dedupe_offers(_raw(spark, tables_dir).offres))
+
+
 def salary_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.salary_ranges(_raw(spark, tables_dir).offres)
 
