@@ -83,7 +83,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "v
 
     Rows with a null id, a null or empty vector, or a null or infinite component take no part, nor do
     vectors of another length than that of the pivot with the lowest hash. Ids are long; rows that repeat
-    a query's id are not among its results. An empty table gives no rows.
+    a query's id are not among its results, and ask once, with the smallest vector. An empty table gives no rows.
     """
     spark = vectors.sparkSession
     folder = shared_folder(spark)
@@ -140,7 +140,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "v
     wanted = spark.createDataFrame(sorted(wanted), "cell bigint, group bigint")
     slices = int(-(-size.sum() // SLICE))
     queries = (
-        rows.where("asks")
+        rows.where("asks").groupBy("id").agg(F.min(F.struct("vector", "cell")).alias("asked")).select("id", "asked.*")
         .join(placed, "cell")
         .withColumn("group", F.col("first") + F.pmod(F.xxhash64("id"), "parts"))
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))

@@ -19,15 +19,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremap.llm.hashing import LETTERS, Words, batches, character_counts, run_hashes, text_bytes, word_borders, words
-from hiremap.llm.scratch import saved, shared_folder, texts_of
+from hiremap.llm.scratch import discard, saved, shared_folder, texts_of
 
 LEAST_WORDS = 20
 LEAST_LINE = 5  # words; shorter lines, such as answers and headings, are no sign of a copy
-SPAN_ID = "id of the removed spans"  # no column of a documents table has this name
+ROW, SPANS = "key of the row", "key of the removed spans"  # no column of a documents table has these names
+
+
+def _same(a: str, b: str) -> Column:
+    """Whether two keys are equal; a null id equals another."""
+    return F.col(f"{a}.id").eqNullSafe(F.col(f"{b}.id")) & (F.col(f"{a}.part") == F.col(f"{b}.part"))
 
 
 def _runs(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,12 +119,18 @@ def remove_repeats(
     The new column ``removed`` lists their start and end in the original text, in characters; it is
     empty for an untouched text, which stays as it was. A column of that name is replaced.
 
-    Null texts stay null. Rows with a null id rank last, and all of them lose what other documents
-    hold. Rows that repeat an id count as one document and are treated alike.
+    Null texts stay null. Rows with a null id rank last. Rows that share an id, or have none, are
+    documents of their own; only those that share the text as well count as one and keep the same.
     """
     spark = documents.sparkSession
     folder = shared_folder(spark)
+
+    def key_of(name: str, text: str) -> Column:
+        """Tells rows apart and puts them in order: null ids last, then the id, then a hash of the text."""
+        return F.struct(F.isnull(name).alias("unnamed"), F.col(name).alias("id"), F.hash(F.col(text).cast("string")).alias("part"))
+
     texts = texts_of(documents, id_column, text_column)
+    texts = texts.select(key_of("id", "text").alias("id"), "text")
     kind = texts.schema["id"].dataType.simpleString()
 
     def short(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,22 +156,25 @@ def remove_repeats(
     often = saved(runs.groupBy("run").agg(F.count("*").alias("times")).where("times > 1").select("run"), folder, "often")
     marked = runs.join(often, "run").groupBy(F.col("id").alias("marked")).agg(F.collect_set("run").alias("runs"))
     marked = saved(marked, folder, "marked")
-    near = texts.join(marked, F.col("id").eqNullSafe(F.col("marked"))).select("id", "text", "runs")
+    discard(runs)
+    near = texts.join(marked, _same("id", "marked")).select("id", "text", "runs")
     repeated = saved(near.mapInArrow(full, f"id {kind}, unit bigint, start bigint, end bigint"), folder, "repeated")
-    rank = F.struct(F.isnull("id").alias("unnamed"), "id", "start")
-    first = saved(repeated.groupBy("unit").agg(F.min(rank).alias("first"), F.count("*").alias("times")), folder, "first")
+    first = repeated.groupBy("unit").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("times"))
+    first = saved(first.where("times > 1").drop("times"), folder, "first")
     # Where words repeat at once ("la la la"), equal runs overlap; what the first of them covers stays.
     apart = F.col("start") >= F.col("first.start") + F.col("end") - F.col("start")
     spans = (
-        repeated.join(first.where("times > 1"), "unit")
-        .where(F.isnull("id") | (F.col("id") != F.col("first.id")) | apart)
+        repeated.join(first, "unit")
+        .where(~_same("id", "first.id") | apart)
         .groupBy("id")
         .agg(F.collect_set(F.struct("start", "end")).alias("removed"))
     )
-    spans = saved(spans, folder, "spans").withColumnRenamed("id", SPAN_ID)
+    spans = saved(spans, folder, "spans").withColumnRenamed("id", SPANS)
+    discard(repeated)
+    discard(first)
     rest = documents.drop("removed")
-    same = rest[id_column].eqNullSafe(F.col(SPAN_ID))
-    joined = rest.join(spans, same, "left").drop(SPAN_ID)
+    joined = rest.withColumn(ROW, key_of(id_column, text_column)).join(spans, _same(f"`{ROW}`", f"`{SPANS}`"), "left")
+    joined = joined.drop(ROW, SPANS)
     return _without(joined, text_column)
 
 

@@ -50,6 +50,14 @@ def saved(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(df: DataFrame) -> None:
+    """Delete a table that ``saved`` wrote in this run, once all that was made from it is written too."""
+    jvm = df.sparkSession.sparkContext._jvm
+    for folder in {file.rsplit("/", 1)[0] for file in df.inputFiles()}:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def slot(key: str | Column) -> Column:
     """The bit that stands for a key in ``key_bitmap``."""
     return F.pmod(F.xxhash64(key), F.lit(BITMAP_BITS))

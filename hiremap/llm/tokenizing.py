@@ -13,6 +13,7 @@ import numpy as np
 import tiktoken
 
 RANKS = "byte_bpe_50k.tiktoken"
+END_OF_TEXT = "<|endoftext|>"
 #: How the byte-level tokenizers split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -24,11 +25,12 @@ def rank_file(path: str | None = None) -> bytes:
 
 
 class Tokens:
-    """Encodes texts; the strings of special tokens are ordinary text."""
+    """Encodes texts. Where one holds the end-of-text mark itself, that is one token, with the id after all ranks."""
 
     def __init__(self, ranks: bytes):
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges,
+                                            special_tokens={END_OF_TEXT: len(merges)})
 
     def ids(self, text: str | None) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text or "", disallowed_special=())
+        return self._encoding.encode_to_numpy(text or "", allowed_special="all")

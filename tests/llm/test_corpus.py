@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import one_of_each_group
+from corpus_pipeline import one_of_each_group, without_benchmarks
 from hiremap.llm import language_model
 from hiremap.llm.archive import as_warc, derive_records, digest
 from hiremap.llm.decontamination import find_leaks
@@ -95,11 +95,20 @@ def test_one_row_of_each_group_stays_when_ids_repeat_or_are_null(spark, scratch)
     assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted((i or 0, t) for i, t in expected)
 
 
+def test_only_leaking_rows_go_when_ids_repeat_or_are_null(spark, scratch):
+    item = prose(9, 40)
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/tables/benchmark.parquet")
+    leaking = [(None, f"{prose(1, 60)} {item}"), (4, f"{item} {prose(2, 60)}")]
+    clean = [(None, prose(3, 90)), (4, prose(4, 90)), (5, None), (6, "")]
+    table(spark, leaking + clean).repartition(3).write.parquet(f"{scratch}/docs")
+    kept = without_benchmarks(spark, spark.read.parquet(f"{scratch}/docs"), f"{scratch}/tables")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(clean)
+
+
 def test_packing_keeps_every_token_once(spark, texts):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     rows = [*{i: t for i, t in texts}.items(), (950, prose(7, 4000)), (951, "  a\n\n b's <|endoftext|> ١٢ ß ")]
     pieces = defaultdict(list)
     sequences = defaultdict(list)
@@ -136,6 +145,14 @@ def test_repeats_are_cut_after_their_first_occurrence(spark):
     assert len(clean[4].text) >= len(whole[4]) - len(passage) - 3
 
 
+def test_rows_that_share_an_id_or_have_none_lose_only_what_repeats(spark):
+    passage = prose(55, 70)
+    rows = [(1, passage), (None, f"{prose(56, 60)}\n{passage}"), (None, prose(57, 80)), (7, prose(58, 80)), (7, f"{prose(59, 60)}\n{passage}"),
+            (8, prose(54, 80)), (8, prose(54, 80))]
+    clean = Counter((r.doc_id, r.text) for r in remove_repeats(table(spark, rows)).collect())
+    assert clean == Counter((i, t.replace(f"\n{passage}", "\n.")) for i, t in rows)  # the last full stop is in no word
+
+
 def test_repeats_are_cut_to_the_word_in_texts_without_sentences(spark):
     plain = [re.sub(r"\W+", " ", prose(400 + i, 90)).lower().strip().split() for i in range(5)]
     passages = {1: plain[4][:50], 2: plain[4][60:80]}
@@ -199,6 +216,9 @@ def test_best_vectors_are_those_of_a_full_comparison(spark, monkeypatch):
         best = [i for i in np.lexsort((np.arange(400), -scores)) if i != q][:10]
         expected |= {(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)}
     assert set(map(tuple, found.collect())) == expected
+    twice = spark.createDataFrame(rows[:20] + rows[10:11], "vec_id bigint, embedding array<double>")
+    matches = [r.vec_id for r in top_k(twice, F.col("vec_id") == 10).collect()]
+    assert len(matches) == len(set(matches)) == 10
     empty = spark.createDataFrame([], "vec_id bigint, embedding array<double>")
     assert top_k(empty, F.lit(True)).count() == 0
 
