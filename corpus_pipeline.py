@@ -23,9 +23,19 @@ BROADCAST_IDS = 1_000_000
 ROW = "row of the document"  # no column of a documents table has this name
 
 
-def _leave_out(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    ids = saved(ids, shared_folder(docs.sparkSession), "left-out")
-    return docs.join(bounded_broadcast(ids, BROADCAST_IDS), key, "left_anti")
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, in the order of ids, null ids last.
+
+    Ids may repeat or be null, so rows are told apart by their place in the files of ``docs``.
+    """
+    place = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
+    order = F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id")
+    return docs.withColumn(ROW, F.struct(*order, *place))
+
+
+def _leave_out(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    keys = saved(keys, shared_folder(rows.sparkSession), "left-out")
+    return rows.join(bounded_broadcast(keys, BROADCAST_IDS), ROW, "left_anti").drop(ROW)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,15 +45,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near copies: that with the smallest id, null ids last.
-
-    Ids may repeat or be null, so rows are told apart by their place in the files of ``docs``.
-    """
-    place = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")
-    order = F.isnull("doc_id").alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id")
-    rows = docs.withColumn(ROW, F.struct(*order, *place))
+    """One row of each group of near copies: that with the smallest id, null ids last."""
+    rows = _with_rows(docs)
     groups = near_copies(rows, id_column=ROW)
-    return _leave_out(rows, groups.where(F.col("component_id") != F.col(ROW)).select(ROW), ROW).select(docs.columns)
+    return _leave_out(rows, groups.where(F.col("component_id") != F.col(ROW)).select(ROW))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +59,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents that hold a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _leave_out(docs, leaks.select("doc_id").distinct()).select(docs.columns)
+    rows = _with_rows(docs)
+    leaks = find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=ROW)
+    return _leave_out(rows, leaks.select(ROW).distinct())
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
