@@ -36,17 +36,16 @@ def integer_vectors(lists: pa.Array, scale: int = SCALE) -> tuple[np.ndarray, np
 
 
 def needed_cells(pivots: np.ndarray, size: np.ndarray, radius: np.ndarray, reach: np.ndarray, k: int) -> np.ndarray:
-    """Which cells of data (columns) the queries of each cell (rows) need for their k best.
+    """Which cells of data (columns) the queries of each cell (rows) need for the k best rows, their own included.
 
-    ``radius`` and ``reach`` are the largest distances of data and of queries to their pivots. A query
-    counts among the data, but not for itself: k + 1 vectors must reach the bound.
+    ``radius`` and ``reach`` are the largest distances of data and of queries to their pivots.
     """
     length = np.linalg.norm(pivots, axis=1)
     slack = length[:, None] * radius + reach[:, None] * length + reach[:, None] * radius
     between = pivots @ pivots.T
     least = np.where(size > 0, between - slack, -np.inf)
     order = np.argsort(-least, axis=1)
-    enough = np.cumsum(size[order], axis=1) > k
+    enough = np.cumsum(size[order], axis=1) >= k
     place = np.where(enough.any(axis=1), enough.argmax(axis=1), len(size) - 1)
     rows = np.arange(len(pivots))
     sure = np.where(enough.any(axis=1), least[rows, order[rows, place]], -np.inf)
@@ -123,7 +122,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "v
     asks = F.when(F.col("asks"), F.col("away"))
     for r in rows.groupBy("cell").agg(F.count("*"), F.max("away"), F.count(asks), F.max(asks)).collect():
         size[r[0]], radius[r[0]], asked[r[0]], reach[r[0]] = r[1], r[2], r[3], r[4] or 0
-    need = needed_cells(pivots, size, radius * (1 + 1e-9), reach * (1 + 1e-9), k)
+    own = rows.groupBy("id").agg(F.count("*").alias("n"), F.max("asks").alias("asks")).where("asks").agg(F.max("n")).first()[0]
+    need = needed_cells(pivots, size, radius * (1 + 1e-9), reach * (1 + 1e-9), k + (own or 0))
 
     # Small cells of queries share a group; a large one is dealt over several.
     groups, first, filled = [], 0, 0
