@@ -3,7 +3,8 @@
 Every run of ``least_words`` words that an earlier place holds is removed, wherever it starts and ends.
 To compare all runs of all documents would take more room than the documents. So shorter runs are
 compared first, picked by their own hashes such that each run of ``least_words`` words holds at least
-one (winnowing). Only the runs around those that occur again are compared in full.
+one (winnowing). Around those that occur again, runs are compared in full: one for each within a
+passage, and all that hold it at the passage's ends, so that these are found to the word.
 
 Whole lines of at least LEAST_LINE words are compared as well, so that menus, notices and other
 short lines that documents share go too.
@@ -79,9 +80,13 @@ def units(texts: pa.Array, known: np.ndarray, least_words: int) -> tuple[np.ndar
     data, offsets = text_bytes(texts)
     starts, ends = word_borders(data, offsets, LETTERS)  # the same words, before lower-casing
     places, hashes = picked_runs(found, least_words)
-    places = places[np.isin(hashes, known)]
+    again = np.isin(hashes, known)
+    owner = np.searchsorted(found.bounds, places, side="right")
+    linked = again[1:] & again[:-1] & (owner[1:] == owner[:-1])
+    inside = np.append(False, linked) & np.append(linked, False) if len(places) else again
+    places, reach = places[again], np.where(inside[again], 0, _window(least_words) - 1)
     near = np.zeros(len(found.hashes) + 1, np.int64)
-    np.add.at(near, np.maximum(places - _window(least_words) + 1, 0), 1)
+    np.add.at(near, np.maximum(places - reach, 0), 1)
     np.add.at(near, places + 1, -1)
     places, hashes = _runs(found, least_words)
     chosen = np.cumsum(near)[places] > 0
