@@ -20,7 +20,20 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from hiremap.functions import company_name_key
 from hiremap.operators import fuzzy, lifecycle
-from hiremap.plans import checks, costs, dashboard, enrich, history, landing, market, register_history, reposts, staging
+from hiremap.plans import (
+    checks,
+    costs,
+    coverage,
+    dashboard,
+    enrich,
+    history,
+    landing,
+    market,
+    nearby,
+    register_history,
+    reposts,
+    staging,
+)
 from hiremap.plans.current_offers import upsert_offers as upsert_offer_rows
 from hiremap.plans.figures import DashboardFigures
 from hiremap.session import tune
@@ -530,6 +543,18 @@ def quarterly_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _warehouse(spark).write_table(report, "marts", "quarterly_market_report")
 
 
+def offers_near_communes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers and median salary within 30 km of each commune."""
+    r = _raw(spark, tables_dir)
+    return nearby.offers_near_communes(_detail(r), _communes_full(r))
+
+
+def coverage_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the offers of any period cover; writes ``marts.coverage_by_day`` and answers from it alone."""
+    days = coverage.daily_coverage(_detail(_raw(spark, tables_dir)))
+    return coverage.coverage_by_period(_warehouse(spark).write_table(days, "marts", "coverage_by_day"))
+
+
 def dashboard_figures_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bring the dashboard's figures up to date with the runs since the last call, and list all that ever changed."""
     r = _raw(spark, tables_dir)

@@ -477,6 +477,15 @@ OFFERS_BY_COMMUNE_MAP = _over_detail(
 from detail where has_geo_match group by code_commune"""
 )
 
+OFFERS_NEAR_COMMUNES = _over_detail(
+    """select c.code as code_commune, c.nom as commune, c.codeDepartement as code_departement, count(*) as n_offres,
+       median(d.salaire_annuel) as salaire_median
+from geo_communes_api c join detail d on 2 * 6371 * asin(sqrt(least(1.0,
+  pow(sin(radians(d.latitude - c.centre.coordinates[2]) / 2), 2) + cos(radians(c.centre.coordinates[2]))
+  * cos(radians(d.latitude)) * pow(sin(radians(d.longitude - c.centre.coordinates[1]) / 2), 2)))) <= 30
+group by all"""
+)
+
 SLICE_OFFERS = _over_detail(
     """select offre_id, date_publication, code_region, code_departement, code_naf, type_contrat
 from detail
@@ -847,6 +856,7 @@ JOB_STATEMENTS = {
     "top_employers_by_region": TOP_EMPLOYERS_BY_REGION,
     "monthly_offers_by_region": MONTHLY_OFFERS_BY_REGION,
     "offers_by_commune_map": OFFERS_BY_COMMUNE_MAP,
+    "offers_near_communes": OFFERS_NEAR_COMMUNES,
     "slice_offers": SLICE_OFFERS,
     "cost_by_service": COST_BY_SERVICE,
     "cost_over_time": COST_OVER_TIME,
