@@ -36,6 +36,7 @@ FRAME = frozenset(
     "cookie cookies consent notice notices popup modal overlay comment comments disqus reply replies respond "
     "share sharing social related recommended newsletter subscribe subscription signup login search widget".split()
 )
+DEPTH = 60  # nested elements that a path tells apart
 FIXED_PAGES = 8  # pages that must share a text before it counts as part of the frame
 GROUPS = 64  # of each host's trees in the first merging step
 #: A node: label, flags, pages it was seen on, characters of slot text, fixed text or None, children.
@@ -137,6 +138,42 @@ def _framing(label: str, within_article: bool) -> bool:
     return name in FRAME or not FRAME.isdisjoint(words) or (name == "header" and not within_article)
 
 
+def _holds_article(label: str) -> bool:
+    name, *words = label.split(".")
+    return name in ("article", "main") or "main" in words
+
+
+def _shallow(path: tuple[str, ...]) -> tuple[str, ...]:
+    """At most DEPTH elements of a path: those that tell articles from their frame, and the outermost others."""
+    if len(path) <= DEPTH:
+        return path
+    order = sorted(range(len(path)), key=lambda i: (not (_framing(path[i], True) or _holds_article(path[i])), i))
+    return tuple(path[i] for i in sorted(order[:DEPTH]))
+
+
+def page_blocks(page: str) -> list[Block]:
+    """The blocks of a page, with paths that are not too deep and whose class names don't hide the article.
+
+    A class such as ``has-sidebar`` on an element around the article says nothing about the article. So if
+    words in classes alone would leave a page without any article or main element, although one holds
+    most of its text, that element and those around it are known by their names only.
+    """
+    found = [Block(_shallow(b.path), b.text) for b in blocks(page)]
+    sizes: dict[tuple[str, ...], int] = {}
+    for path, text in found:
+        outer = next((i for i, label in enumerate(path) if _holds_article(label)), None)
+        if outer is None or any(_framing(label.split(".")[0], True) for label in path[: outer + 1]):
+            continue
+        if not any(_framing(label, True) for label in path[: outer + 1]):
+            return found
+        sizes[path[: outer + 1]] = sizes.get(path[: outer + 1], 0) + len(text)
+    best = max(sizes, key=sizes.get, default=())
+    if not best or 2 * sizes[best] < sum(len(b.text) for b in found):
+        return found
+    names = {best[:i]: best[i - 1].split(".")[0] for i in range(1, len(best) + 1)}
+    return [Block(tuple(names.get(b.path[: i + 1], label) for i, label in enumerate(b.path)), b.text) for b in found]
+
+
 def template(found: list[Block]) -> str:
     """The element that holds a page's article: ``article``, ``main`` or none."""
     kind = ""
@@ -161,7 +198,7 @@ def frame_paths(node: Node, path: tuple[str, ...] = ()) -> set[str]:
 
 def article_text(page: str, wrappers: dict[str, dict[str, list[str]]]) -> str:
     """The article of a page, given the paths of its host's wrappers by template."""
-    found = list(blocks(page))
+    found = page_blocks(page)
     if not found:
         return ""
     paths = wrappers[template(found)]
@@ -256,7 +293,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
         for batch in found:
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
-                read = list(blocks(page.as_py() or ""))
+                read = page_blocks(page.as_py() or "")
                 node = tree(read)
                 key = host, template(read), _shape(node)
                 known[key] = merged(known.get(key), node)

@@ -351,3 +351,15 @@ def test_hashes_do_not_depend_on_neighbouring_texts():
 @pytest.mark.parametrize("operator", [near_copies, pack, remove_repeats])
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(table(spark, [])).count() == 0
+
+
+def test_class_names_and_deep_nesting_leave_the_article(spark):
+    menu, body = "<nav><ul><li>Home</li></ul></nav>", "<h1>Title {0}</h1><p>" + prose(70, 60) + " {0}</p>"
+    around = ['<body class="has-sidebar"><article>{}</article></body>', '<div class="with-sidebar"><main>{}</main></div>',
+              '<article class="social-science">{}</article>', "<div>" * 1000 + "<article>{}</article>" + "</div>" * 1000, "<div>" * 1500 + "{}"]
+    rows = [(i, f"https://h{i}.example/{n}", menu + frame.format(body.format(n)) + "<footer>About us</footer>")
+            for i, frame in enumerate(around) for n in range(3)]
+    rows = [(i, u, h.replace("<footer>About us</footer>", "") if i == 4 else h) for i, u, h in rows]
+    found = extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    expected = {u: f"Title {u[-1]} {prose(70, 60)} {u[-1]}" for _, u, _ in rows}
+    assert {r.url: r.text for r in found.collect()} == expected
