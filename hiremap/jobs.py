@@ -30,8 +30,11 @@ from hiremap.plans import (
     landing,
     market,
     nearby,
+    offer_terms,
     register_history,
     reposts,
+    salary_texts,
+    sensitive,
     staging,
 )
 from hiremap.plans.current_offers import upsert_offers as upsert_offer_rows
@@ -44,7 +47,7 @@ from hiremap.sources.fields import land_all_fields, page_fields
 from hiremap.sources.files import NAF_LABEL_SCHEMA
 from hiremap.sources.pages import read_offer_pages, split_landed
 from hiremap.sources.schemas import OFFER_RAW_SCHEMA
-from hiremap.sources.tables import latest_snapshot, stream_path
+from hiremap.sources.tables import latest_snapshot, stream_path, table_path
 from hiremap.sinks.storage import path_exists
 from hiremap.streaming import offers as offer_streams
 
@@ -55,6 +58,13 @@ DEFAULT_COST_DAY = "2024-06-15"
 DEFAULT_RETENTION_AS_OF = "2025-01-01T00:00:00+00:00"
 DEFAULT_HISTOGRAM_WIDTH = 5000
 
+# Raw tables that are searched for sensitive columns.
+LAKE_TABLES = (
+    "offres", "offre_pages", "extract_pages", "offres_partenaires", "etablissements", "unites_legales",
+    "geo_communes", "geo_communes_api", "geo_departements", "geo_regions", "naf_labels",
+    "billing", "budgets", "file_inventory", "landed_files", "file_manifest",
+)
+
 
 class RawTables:
     """Lazy access to the raw tables of one landing folder."""
@@ -368,6 +378,13 @@ def salary_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.salary_ranges(_raw(spark, tables_dir).offres)
 
 
+def salary_text_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the salary texts of offers, partners' included, that the grammar reads, and the forms that it doesn't."""
+    r = _raw(spark, tables_dir)
+    own = staging.dedupe_offers_without_description(r.offres).select("salaire_libelle")
+    return salary_texts.salary_text_coverage(own.union(r.offres_partenaires.select("salaire_libelle")))
+
+
 def normalize_postal_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.normalize_postal_codes(_raw(spark, tables_dir).offres)
 
@@ -637,6 +654,15 @@ def register_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.register_state_changes(_raw(spark, tables_dir).etablissements)
 
 
+def offer_terms_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and word pairs by the share of a quarter's offers that use them, and how that changed.
+
+    The counts are written first, to ``intermediate.offer_terms``.
+    """
+    counts = offer_terms.count_terms(staging.offer_descriptions(_raw(spark, tables_dir).offres))
+    return offer_terms.term_trends(_warehouse(spark).write_table(counts, "intermediate", "offer_terms"))
+
+
 # ---------------------------------------------------------------- costs
 
 
@@ -682,6 +708,14 @@ def check_file_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.check_file_integrity(landed, r.file_manifest)
 
 
+def sensitive_columns(spark: SparkSession, tables_dir: str, tables: Sequence[str] = LAKE_TABLES) -> DataFrame:
+    """Which columns of the raw tables hold SIRETs or company names, also inside longer texts."""
+    r = _raw(spark, tables_dir)
+    # Read with the types of their files, so that columns outside the declared schemas are searched too.
+    found = {name: spark.read.parquet(table_path(tables_dir, name)) for name in tables}
+    return sensitive.sensitive_columns(found, r.unites_legales)
+
+
 # ---------------------------------------------------------------- quality
 
 

@@ -181,6 +181,12 @@ def stage_offers_full(raw: DataFrame) -> DataFrame:
     return _clean_kept_offers(dedupe_offers_without_description(raw)).where("valid").drop("valid")
 
 
+def offer_descriptions(raw: DataFrame) -> DataFrame:
+    """Publication date and long text of each offer of ``stage_offers_full``."""
+    kept = dedupe_offers(raw).where(valid_offer_condition())
+    return kept.select("offre_id", utc_date("date_creation").alias("date_publication"), "description")
+
+
 def offer_versions(raw: DataFrame) -> DataFrame:
     """Each offer as every run showed it: the rows of ``stage_offers_full`` had the extracts ended with that run.
 

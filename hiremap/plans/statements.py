@@ -180,8 +180,9 @@ def _salary_text(x: str) -> str:
     return f"regexp_replace({t}, '([0-9]),([0-9])', '\\1.\\2', 'g')"
 
 
-SALARY_RANGES = f"""
-with d as (select distinct salaire_libelle from offres where salaire_libelle is not null),
+def _salary_ranges(texts: str) -> str:
+    return f"""
+with d as (select distinct salaire_libelle from {texts} where salaire_libelle is not null),
 t as (select salaire_libelle, {_salary_text('salaire_libelle')} as t from d),
 p as (
   select salaire_libelle, t,
@@ -209,6 +210,32 @@ select salaire_libelle, periode as salaire_periode,
 from f
 """
 
+
+SALARY_RANGES = _salary_ranges("offres")
+
+_SALARY_TEXTS = f"""(
+  select salaire_libelle from ({DEDUPED_OFFER_ROWS}) where salaire_libelle is not null
+  union all select salaire_libelle from offres_partenaires where salaire_libelle is not null)"""
+
+_SALARY_FORM = (
+    "regexp_replace(trim(regexp_replace(lower(salaire_libelle), '[ \\t\\n\\f\\r\\x{A0}\\x{202F}]+', ' ', 'g'), ' '), "
+    "'[0-9]+([ .,][0-9]+)*', '0', 'g')"
+)
+
+SALARY_TEXT_COVERAGE = f"""
+with texts as {_SALARY_TEXTS},
+r as ({_salary_ranges('texts')}),
+f as (
+  select case when salaire_annuel_min is null then {_SALARY_FORM} end as forme,
+         case when salaire_annuel_min is null then salaire_libelle end as exemple, 1 as n
+  from texts join r using (salaire_libelle)
+  union all select null, null, 0
+)
+select forme, min(exemple) as exemple, sum(n)::bigint as n_offres,
+       sum(n) / nullif((select count(*) from texts), 0) as part
+from f group by forme
+"""
+
 NORMALIZE_POSTAL_CODES = f"""
 select code_brut, {_code('code_brut')} as code_postal
 from (select distinct lieu_travail_code_postal as code_brut from offres
@@ -237,6 +264,31 @@ where {_label('k.intitule')} <> ''
   and ({_code('k.lieu_travail_code_postal')} is not null or {_code('k.lieu_travail_commune')} is not null)
 """
 
+_WORDS = "regexp_extract_all({}, '[\\p{{L}}\\p{{Nd}}]+')".format(_fold("k.description"))
+
+OFFER_TERMS_BY_QUARTER = f"""
+with o as (
+  select offre_id, date_trunc('quarter', s.date_publication)::date as trimestre, {_WORDS} as mots
+  from ({STAGE_OFFERS_FULL}) s join ({DEDUPED_OFFER_ROWS}) k using (offre_id)
+  where s.date_publication is not null
+),
+places as (select offre_id, trimestre, mots, unnest(range(1, len(mots) + 1)) as i from o),
+terms as (
+  select offre_id, trimestre, mots[i] as terme from places
+  union select offre_id, trimestre, mots[i] || ' ' || mots[i + 1] from places where i < len(mots)
+),
+totals as (select trimestre, count(*) as offres from o group by trimestre),
+shares as (
+  select trimestre, terme, count(*) as n_offres, count(*) / any_value(offres) as part
+  from terms join totals using (trimestre) group by trimestre, terme
+)
+select s.trimestre, s.terme, s.n_offres, s.part,
+       case when t.offres is not null then s.part - coalesce(b.part, 0) end as evolution
+from shares s
+left join totals t on t.trimestre = s.trimestre - interval 3 month
+left join shares b on b.trimestre = s.trimestre - interval 3 month and b.terme = s.terme
+"""
+
 STAGE_ESTABLISHMENTS_FULL = f"""
 with a as (
   select distinct * from {_latest('etablissements')}
@@ -885,6 +937,8 @@ JOB_STATEMENTS = {
     "register_state_changes": REGISTER_STATE_CHANGES,
     "closed_employer_offers": CLOSED_EMPLOYER_OFFERS,
     "publication_delays": PUBLICATION_DELAYS,
+    "salary_text_coverage": SALARY_TEXT_COVERAGE,
+    "offer_terms_by_quarter": OFFER_TERMS_BY_QUARTER,
 }
 
 _CHECK_NAMES = (
