@@ -16,7 +16,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from hiremap.functions import company_name_key
 from hiremap.operators import fuzzy, lifecycle
@@ -486,23 +485,12 @@ def offer_detail_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_clustered_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the detail mart partitioned by month and sorted by department and industry."""
-    detail = _detail(_raw(spark, tables_dir)).select(
-        "offre_id", "mois", "code_departement", "code_naf", "type_contrat", "salaire_annuel"
-    )
+    """Write the detail mart partitioned by month and sorted by department and industry; returns its main columns."""
+    detail = _detail(_raw(spark, tables_dir))
     path = f"{work_root(spark)}/warehouse/marts/offer_detail_by_month"
     write_clustered(detail, path, ["mois"], ["code_departement", "code_naf"], ["offre_id"])
-    schema = StructType(
-        [
-            StructField("offre_id", StringType()),
-            StructField("code_departement", StringType()),
-            StructField("code_naf", StringType()),
-            StructField("type_contrat", StringType()),
-            StructField("salaire_annuel", DoubleType()),
-            StructField("mois", DateType()),
-        ]
-    )
-    return spark.read.schema(schema).parquet(path).select(
+    # Types are given, as an empty mart has no files to read them from.
+    return spark.read.schema(detail.schema).parquet(path).select(
         "offre_id", "mois", "code_departement", "code_naf", "type_contrat", "salaire_annuel"
     )
 

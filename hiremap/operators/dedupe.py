@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 _WINNER = "__winner"
 
-#: Groups of keys in which ``keep_first_without`` looks for ties; bounds what it broadcasts.
+#: Groups of keys in which ``keep_first_without`` looks for ties, a power of two; bounds what it broadcasts.
 _KEY_GROUPS = 1 << 20
 
 
@@ -117,9 +117,11 @@ def keep_first_without(df: DataFrame, keys: Sequence[str], order: Sequence[SortK
         F.min(F.struct(*lead, F.bitwise_not(later_hash).alias("hash"))).alias("__last"),
     )
     tied = F.col(f"{_WINNER}.hash") != F.bitwise_not(F.col("__last.hash"))
-    group = F.pmod(F.xxhash64(*keys), F.lit(_KEY_GROUPS)).alias("__group")
+    # Bits of a hash are never null; a remainder could be, and the filter for that would make ``firsts`` run twice.
+    group = F.xxhash64(*keys).bitwiseAND(F.lit(_KEY_GROUPS - 1)).alias("__group")
     tied_groups = F.broadcast(firsts.where(tied).select(group).distinct())
     close = df.select("*", group).join(tied_groups, "__group", "left_semi").drop("__group")
     exact = keep_first(close, keys, order, columns).select(*keys, F.struct(*columns).alias("__exact"))
-    row = F.coalesce("__exact", f"{_WINNER}.row").alias("__row")
+    # Testing for ties here too makes both uses of ``firsts`` equal, so that Spark runs it once.
+    row = F.when(tied, F.col("__exact")).otherwise(F.col(f"{_WINNER}.row")).alias("__row")
     return firsts.join(exact, keys, "left").select(*keys, row).select(*keys, "__row.*")

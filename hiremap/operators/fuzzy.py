@@ -9,13 +9,16 @@ same place is quadratic, so candidates are generated with an exact filter instea
 * with ``min_score = 0.8`` an accepted pair has at most ``k = floor(len(b) / 4)``
   edits (``len(a) <= 1.25 len(b)`` and ``ed <= 0.2 max(len)``), more generally
   ``k = floor(len(b) * (1 - s) / s)``;
-* ``b`` is cut into ``k + 1`` contiguous pieces; ``k`` edits can touch at most ``k``
-  of them, so one piece appears unchanged in ``a``, shifted by at most ``k``
-  positions, and the lengths differ by at most ``k``.
+* ``b`` is cut into ``k + 1`` contiguous pieces, numbered from 0. Some piece ``j`` is
+  untouched, with exactly ``j`` edits before it: count the edits up to each piece and take
+  the first piece where the count falls behind the number of pieces. At most ``k - j``
+  edits are left for the part after it;
+* so piece ``j`` appears in ``a`` shifted by at most ``j`` positions from the start, and
+  by at most ``k - j`` from the end.
 
 Offer names are expanded into their short substrings and joined to site pieces on
-(place, text); only pairs that pass the position and length tests get an edit
-distance. No accepted pair is missed, and no pair is compared only because it
+(place, text, position), which spreads a piece that many names of a large city hold over
+its positions; only pairs that also pass the test from the end get an edit distance. No accepted pair is missed, and no pair is compared only because it
 shares a place. Both place kinds go through one equi-join on (kind, code), so no
 ``OR`` join condition (and no nested-loop join) is needed.
 """
@@ -76,6 +79,40 @@ def _pieces(name: Column, k: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), k), piece)
 
 
+def candidate_pairs(o_names: DataFrame, s_names: DataFrame, min_score: float) -> DataFrame:
+    """Pairs of an offer's and a site's name at one place that can score ``min_score``; none that does is missing.
+
+    ``o_names``: distinct ``kind, code, oname``. ``s_names``: distinct ``kind, code, sname``.
+    """
+    # Longest piece a site name can be cut into: with k = floor(L * r), k + 1 pieces
+    # of a name of length L are shorter than 1 / r + 1 characters.
+    ratio = (1.0 - min_score) / min_score
+    max_piece = math.ceil(1.0 / ratio - 1e-9) if ratio > 0 else None
+
+    s_k = s_names.withColumn("k", _max_edits(F.length("sname"), min_score))
+
+    if max_piece is None:
+        cand = o_names.join(
+            s_k.withColumnRenamed("sname", "oname_eq"),
+            (o_names["kind"] == s_k["kind"]) & (o_names["code"] == s_k["code"]) & (o_names["oname"] == F.col("oname_eq")),
+        )
+        pairs = cand.select(o_names["kind"], o_names["code"], "oname", F.col("oname_eq").alias("sname"))
+    else:
+        o_subs = o_names.select(
+            "kind", "code", "oname", F.explode(_substrings(F.col("oname"), max_piece)).alias("s")
+        ).select("kind", "code", "oname", F.col("s.text").alias("text"), F.col("s.start").alias("o_start"))
+        s_pieces = s_k.select(
+            "kind", "code", "sname", "k", F.posexplode(_pieces(F.col("sname"), F.col("k"))).alias("j", "s")
+        ).select(
+            "kind", "code", "sname", "k", "j", F.col("s.text").alias("text"), F.col("s.start").alias("s_start"),
+            F.explode(F.sequence(F.col("s.start") - F.col("j"), F.col("s.start") + F.col("j"))).alias("o_start"),
+        )
+        shift_from_end = (F.length("oname") - F.col("o_start")) - (F.length("sname") - F.col("s_start"))
+        cand = o_subs.join(s_pieces, ["kind", "code", "text", "o_start"]).where(F.abs(shift_from_end) <= F.col("k") - F.col("j"))
+        pairs = cand.select("kind", "code", "oname", "sname").distinct()
+    return pairs
+
+
 def fuzzy_match_company(
     offers: DataFrame,
     sites: DataFrame,
@@ -97,33 +134,9 @@ def fuzzy_match_company(
         "siret", "siren", F.col("name").alias("sname"), F.explode(_places(sites, "code_postal", "code_commune")).alias("p")
     ).select("siret", "siren", "sname", F.col("p.kind").alias("kind"), F.col("p.code").alias("code"))
 
-    # Longest piece a site name can be cut into: with k = floor(L * r), k + 1 pieces
-    # of a name of length L are shorter than 1 / r + 1 characters.
-    ratio = (1.0 - min_score) / min_score
-    max_piece = math.ceil(1.0 / ratio - 1e-9) if ratio > 0 else None
-
     o_names = o_places.select("kind", "code", "oname").distinct()
     s_names = s_places.select("kind", "code", "sname").distinct()
-    s_k = s_names.withColumn("k", _max_edits(F.length("sname"), min_score))
-
-    if max_piece is None:
-        cand = o_names.join(
-            s_k.withColumnRenamed("sname", "oname_eq"),
-            (o_names["kind"] == s_k["kind"]) & (o_names["code"] == s_k["code"]) & (o_names["oname"] == F.col("oname_eq")),
-        )
-        pairs = cand.select(o_names["kind"], o_names["code"], "oname", F.col("oname_eq").alias("sname"))
-    else:
-        o_subs = o_names.select(
-            "kind", "code", "oname", F.explode(_substrings(F.col("oname"), max_piece)).alias("s")
-        ).select("kind", "code", "oname", F.col("s.text").alias("text"), F.col("s.start").alias("o_start"))
-        s_pieces = s_k.select(
-            "kind", "code", "sname", "k", F.explode(_pieces(F.col("sname"), F.col("k"))).alias("s")
-        ).select("kind", "code", "sname", "k", F.col("s.text").alias("text"), F.col("s.start").alias("s_start"))
-        cand = o_subs.join(s_pieces, ["kind", "code", "text"]).where(
-            (F.abs(F.col("o_start") - F.col("s_start")) <= F.col("k"))
-            & (F.abs(F.length("oname") - F.length("sname")) <= F.col("k"))
-        )
-        pairs = cand.select("kind", "code", "oname", "sname", "k").distinct()
+    pairs = candidate_pairs(o_names, s_names, min_score)
 
     longer = F.greatest(F.length("oname"), F.length("sname"))
     scored = (
@@ -138,8 +151,7 @@ def fuzzy_match_company(
     first_sites = s_places.groupBy("kind", "code", "sname").agg(F.min(F.struct("siret", "siren")).alias("site"))
     order = [SortKey("score", descending=True), smallest("siret"), smallest("siren")]
     winners = keep_first(
-        pairs.select("kind", "code", "oname", "sname")
-        .join(scored, ["oname", "sname"])
+        pairs.join(scored, ["oname", "sname"])
         .join(first_sites, ["kind", "code", "sname"])
         .select("kind", "code", "oname", "score", "site.siret", "site.siren"),
         ["kind", "code", "oname"],

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremap.functions import clean_identifier, clean_label, utc_date
+from hiremap.functions.text import strip_unicode_space
 from hiremap.operators.dedupe import keep_first, smallest
 from hiremap.operators.joins import bounded_broadcast
 from hiremap.sources.tables import latest_snapshot
@@ -91,7 +92,7 @@ def register_state_changes(raw_sites: DataFrame) -> DataFrame:
     """
     sites = raw_sites.select(
         clean_identifier("siret").alias("siret"),
-        F.trim("etat_administratif").alias("etat"),
+        strip_unicode_space("etat_administratif").alias("etat"),
         clean_label("nomenclature_activite_principale").alias("naf"),
         "run_date",
     ).where(F.col("siret").isNotNull() & (F.col("siret") != "") & F.col("run_date").isNotNull())
@@ -137,7 +138,7 @@ def closed_employer_offers(offers: DataFrame, raw_sites: DataFrame) -> DataFrame
     not in the newest snapshot, are not reported.
     """
     newest = latest_snapshot(raw_sites).select(
-        clean_identifier("siret").alias("siret"), F.trim("etat_administratif").alias("etat")
+        clean_identifier("siret").alias("siret"), strip_unicode_space("etat_administratif").alias("etat")
     )
     states = newest.where(F.col("siret").isNotNull() & (F.col("siret") != "")).groupBy("siret").agg(
         F.count_if(F.col("etat") == "F").alias("n_closed"), F.count_if(F.col("etat") == "A").alias("n_active")

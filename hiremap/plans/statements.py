@@ -42,9 +42,12 @@ def _code(x: str) -> str:
     )
 
 
+def _trim(x: str) -> str:
+    return f"regexp_replace({x}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
+
+
 def _trim_null(x: str) -> str:
-    v = f"regexp_replace({x}, '^[{_WS}]+|[{_WS}]+$', '', 'g')"
-    return f"nullif({v}, '')"
+    return f"nullif({_trim(x)}, '')"
 
 
 def _utc_date(x: str) -> str:
@@ -754,7 +757,7 @@ where n.n_libelles > 1
 
 REGISTER_STATE_CHANGES = f"""
 with s as (
-  select {_id('siret')} as siret, trim(etat_administratif) as etat,
+  select {_id('siret')} as siret, {_trim('etat_administratif')} as etat,
          {_label('nomenclature_activite_principale')} as naf, run_date
   from etablissements where {_id('siret')} <> '' and run_date is not null
 ),
@@ -806,7 +809,7 @@ from ranked where rn = 1
 CLOSED_EMPLOYER_OFFERS = f"""
 with o as ({STAGE_OFFERS_FULL}),
 newest as (
-  select {_id('siret')} as siret, trim(etat_administratif) as etat from {_latest('etablissements')}
+  select {_id('siret')} as siret, {_trim('etat_administratif')} as etat from {_latest('etablissements')}
 ),
 closed as (
   select siret from newest where siret <> '' group by siret

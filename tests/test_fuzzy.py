@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from hiremap.operators.fuzzy import fuzzy_match_company
+from hiremap.operators.fuzzy import candidate_pairs, fuzzy_match_company
 
 
 def _lev(a: str, b: str) -> int:
@@ -105,3 +105,17 @@ def test_one_very_common_name_in_one_place(spark):
     got = fuzzy_match_company(offers, sites)
     assert got.count() == 3000
     assert [tuple(r) for r in got.select("siret", "siren").distinct().collect()] == [("10000", "7")]
+
+
+def test_names_of_a_large_city_are_compared_by_shared_pieces(spark):
+    # Made-up names that share common words, all in one city.
+    rng = random.Random(3)
+    common = ["GROUPE", "CONSEIL", "DATA", "SERVICES", "FRANCE", "SOLUTIONS"]
+    own = ["".join(rng.choices("ABCDEILMNORSTU", k=rng.randint(4, 9))) for _ in range(400)]
+    sites = sorted({f"{rng.choice(common)} {rng.choice(own)}" for _ in range(600)})
+    offers = sorted({_mutate(rng, rng.choice(sites), rng.randint(0, 3)) for _ in range(300)})
+    o_names = spark.createDataFrame([("cp", "75001", n) for n in offers], "kind string, code string, oname string")
+    s_names = spark.createDataFrame([("cp", "75001", n) for n in sites], "kind string, code string, sname string")
+    found = {(r.oname, r.sname) for r in candidate_pairs(o_names, s_names, 0.8).collect()}
+    assert {(o, s) for o in offers for s in sites if 5 * _lev(o, s) <= max(len(o), len(s))} <= found
+    assert len(found) < len(offers) * len(sites) / 5

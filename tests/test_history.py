@@ -174,3 +174,11 @@ def test_publication_delays_match_brute_force(spark):
     got = {(r["departement"], r["delai_jours"]): r["n_offres"] for r in history.publication_delays(_offers_df(spark)).collect()}
     assert got == expected
     assert got[("75", None)] == 1  # C3 has no creation time
+
+
+def test_states_padded_with_a_tab_are_no_change(spark):
+    rows = [("1", "A", "2024-11-01"), ("1", "A\t", "2024-12-01"), ("2", "A", "2024-11-01"), ("2", "\tF ", "2024-12-01")]
+    sites = spark.createDataFrame(rows, "siret string, etat_administratif string, run_date string").selectExpr(
+        "siret", "etat_administratif", "'62.01Z' nomenclature_activite_principale", "date(run_date) run_date"
+    )
+    assert [(r.siret, r.ancien_etat, r.nouvel_etat) for r in history.register_state_changes(sites).collect()] == [("2", "A", "F")]
