@@ -2,31 +2,24 @@
 
 A pair (offer name ``a``, site name ``b``) is accepted when
 ``1 - levenshtein(a, b) / max(len(a), len(b)) >= min_score`` and the site shares the
-offer's postal code or commune code. Comparing every offer with every site of the
-same place is quadratic, so candidates are generated with an exact filter instead
-(partition filtering, as in PassJoin):
-
-* with ``min_score = 0.8`` an accepted pair has at most ``k = floor(len(b) / 4)``
-  edits (``len(a) <= 1.25 len(b)`` and ``ed <= 0.2 max(len)``), more generally
-  ``k = floor(len(b) * (1 - s) / s)``;
-* ``b`` is cut into ``k + 1`` contiguous pieces, numbered from 0. Some piece ``j`` is
-  untouched, with exactly ``j`` edits before it: count the edits up to each piece and take
-  the first piece where the count falls behind the number of pieces. At most ``k - j``
-  edits are left for the part after it;
-* so piece ``j`` appears in ``a`` shifted by at most ``j`` positions from the start, and
-  by at most ``k - j`` from the end.
-
-Offer names are expanded into their short substrings and joined to site pieces on
-(place, text, position), which spreads a piece that many names of a large city hold over
-its positions; only pairs that also pass the test from the end get an edit distance. No accepted pair is missed, and no pair is compared only because it
-shares a place. Both place kinds go through one equi-join on (kind, code), so no
-``OR`` join condition (and no nested-loop join) is needed.
+offer's postal code or commune code. Names meet by place and length: an accepted pair
+differs in length by no more than its edits, so each offer name goes to the few lengths
+that a site name can have. Both sides are shuffled once and grow with their rows; pairs are
+tested where they meet, and only accepted ones leave the join. Three tests follow each
+other there, none of which loses an accepted pair:
+
+* each edit takes away at most one character and adds at most one, so two names can't
+  have more characters apart than edits. The characters of a name are kept as bits, one
+  for the first and one for the second time that it holds one;
+* the edit distance is given up once it exceeds the edits allowed;
+* the score itself.
+
+Both place kinds go through one equi-join on (kind, code, length), so no ``OR`` join
+condition (and no nested-loop join) is needed.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,71 +39,48 @@ def _places(df: DataFrame, postal: str, commune: str) -> Column:
     )
 
 
-def _max_edits(length: Column, min_score: float) -> Column:
-    """Largest edit count an accepted pair can have, given the site name's length."""
-    ratio = (1.0 - min_score) / min_score
-    return F.floor(length * F.lit(ratio) + F.lit(1e-9)).cast("int")
-
-
-def _substrings(name: Column, max_len: int) -> Column:
-    """Array of (text, start) for every substring of 1..max_len characters."""
+def _most_edits(length: Column, min_score: float) -> Column:
+    """Largest edit count an accepted pair can have, given the length of its longer name."""
+    return F.floor(length * F.lit(1.0 - min_score) + F.lit(1e-9)).cast("int")
 
-    def of_length(n: int):
-        return lambda i: F.struct(F.substring(name, i, n).alias("text"), i.alias("start"))
 
-    parts = []
-    for n in range(1, max_len + 1):
-        last = F.length(name) - n + 1
-        starts = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-        parts.append(F.transform(starts, of_length(n)))
-    return F.flatten(F.array(*parts))
-
-
-def _pieces(name: Column, k: Column) -> Column:
-    """Array of (text, start) cutting ``name`` into ``k + 1`` contiguous pieces."""
-    n = F.length(name)
-    parts = k + 1
+def _letters(name: Column) -> Column:
+    """Two longs with a bit for each character of ``name``: those it holds, and those it holds at least twice."""
+    none = F.lit(0).cast("long")
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c).bitwiseAND(63))
+    return F.aggregate(
+        F.split(name, ""),
+        F.struct(none.alias("once"), none.alias("twice")),
+        lambda seen, c: F.struct(
+            seen["once"].bitwiseOR(bit(c)).alias("once"),
+            seen["twice"].bitwiseOR(seen["once"].bitwiseAND(bit(c))).alias("twice"),
+        ),
+    )
 
-    def piece(j: Column) -> Column:
-        start = F.floor(j * n / parts).cast("int") + 1
-        end = F.floor((j + 1) * n / parts).cast("int")
-        return F.struct(F.substring(name, start, end - start + 1).alias("text"), start.alias("start"))
 
-    return F.transform(F.sequence(F.lit(0), k), piece)
+def _letters_only_in(a: str, b: str) -> Column:
+    """Number of bits that the letters ``a`` have and the letters ``b`` lack."""
+    return sum(F.bit_count(F.col(f"{a}.{n}").bitwiseAND(F.bitwise_not(F.col(f"{b}.{n}")))) for n in ("once", "twice"))
 
 
 def candidate_pairs(o_names: DataFrame, s_names: DataFrame, min_score: float) -> DataFrame:
-    """Pairs of an offer's and a site's name at one place that can score ``min_score``; none that does is missing.
+    """All pairs of an offer's and a site's name at one place that score at least ``min_score``, with their ``score``.
 
-    ``o_names``: distinct ``kind, code, oname``. ``s_names``: distinct ``kind, code, sname``.
+    ``o_names``: distinct ``kind, code, oname``. ``s_names``: distinct ``kind, code, sname``; further columns are kept.
     """
-    # Longest piece a site name can be cut into: with k = floor(L * r), k + 1 pieces
-    # of a name of length L are shorter than 1 / r + 1 characters.
-    ratio = (1.0 - min_score) / min_score
-    max_piece = math.ceil(1.0 / ratio - 1e-9) if ratio > 0 else None
-
-    s_k = s_names.withColumn("k", _max_edits(F.length("sname"), min_score))
-
-    if max_piece is None:
-        cand = o_names.join(
-            s_k.withColumnRenamed("sname", "oname_eq"),
-            (o_names["kind"] == s_k["kind"]) & (o_names["code"] == s_k["code"]) & (o_names["oname"] == F.col("oname_eq")),
-        )
-        pairs = cand.select(o_names["kind"], o_names["code"], "oname", F.col("oname_eq").alias("sname"))
-    else:
-        o_subs = o_names.select(
-            "kind", "code", "oname", F.explode(_substrings(F.col("oname"), max_piece)).alias("s")
-        ).select("kind", "code", "oname", F.col("s.text").alias("text"), F.col("s.start").alias("o_start"))
-        s_pieces = s_k.select(
-            "kind", "code", "sname", "k", F.posexplode(_pieces(F.col("sname"), F.col("k"))).alias("j", "s")
-        ).select(
-            "kind", "code", "sname", "k", "j", F.col("s.text").alias("text"), F.col("s.start").alias("s_start"),
-            F.explode(F.sequence(F.col("s.start") - F.col("j"), F.col("s.start") + F.col("j"))).alias("o_start"),
-        )
-        shift_from_end = (F.length("oname") - F.col("o_start")) - (F.length("sname") - F.col("s_start"))
-        cand = o_subs.join(s_pieces, ["kind", "code", "text", "o_start"]).where(F.abs(shift_from_end) <= F.col("k") - F.col("j"))
-        pairs = cand.select("kind", "code", "oname", "sname").distinct()
-    return pairs
+    n = F.length("oname")
+    shortest = F.greatest(n - _most_edits(n, min_score), F.lit(1))
+    longest = F.floor(n / F.lit(min_score) + F.lit(1e-9)).cast("int")
+    offers = o_names.select("*", _letters(F.col("oname")).alias("o_letters"), F.explode(F.sequence(shortest, longest)).alias("length"))
+    sites = s_names.select("*", _letters(F.col("sname")).alias("s_letters"), F.length("sname").alias("length"))
+
+    edits = _most_edits(F.greatest(n, F.col("length")), min_score)
+    apart = F.greatest(_letters_only_in("o_letters", "s_letters"), _letters_only_in("s_letters", "o_letters"))
+    # One expression, as the optimizer may change the order of several conditions.
+    distance = F.when(apart <= edits, F.call_function("levenshtein", F.col("oname"), F.col("sname"), edits))
+    score = F.lit(1.0) - F.levenshtein("oname", "sname") / F.greatest(n, F.length("sname"))
+    met = offers.join(sites, ["kind", "code", "length"]).where(distance >= 0)
+    return met.select(*o_names.columns, *[c for c in s_names.columns if c not in ("kind", "code")], score.alias("score"))
 
 
 def fuzzy_match_company(
@@ -134,26 +104,13 @@ def fuzzy_match_company(
         "siret", "siren", F.col("name").alias("sname"), F.explode(_places(sites, "code_postal", "code_commune")).alias("p")
     ).select("siret", "siren", "sname", F.col("p.kind").alias("kind"), F.col("p.code").alias("code"))
 
-    o_names = o_places.select("kind", "code", "oname").distinct()
-    s_names = s_places.select("kind", "code", "sname").distinct()
-    pairs = candidate_pairs(o_names, s_names, min_score)
-
-    longer = F.greatest(F.length("oname"), F.length("sname"))
-    scored = (
-        pairs.select("oname", "sname").distinct()
-        .withColumn("ed", F.levenshtein("oname", "sname"))
-        .withColumn("longer", longer)
-        .where(F.col("ed") <= F.col("longer") * F.lit(1.0 - min_score) + F.lit(1e-9))
-        .select("oname", "sname", (F.lit(1.0) - F.col("ed") / F.col("longer")).alias("score"))
-    )
     # Of the sites with one name in one place only the lowest SIRET can win, and offers with one
     # name in one place have the same winner: both are settled before any offer is joined.
-    first_sites = s_places.groupBy("kind", "code", "sname").agg(F.min(F.struct("siret", "siren")).alias("site"))
+    o_names = o_places.select("kind", "code", "oname").distinct()
+    s_names = s_places.groupBy("kind", "code", "sname").agg(F.min(F.struct("siret", "siren")).alias("site"))
     order = [SortKey("score", descending=True), smallest("siret"), smallest("siren")]
     winners = keep_first(
-        pairs.join(scored, ["oname", "sname"])
-        .join(first_sites, ["kind", "code", "sname"])
-        .select("kind", "code", "oname", "score", "site.siret", "site.siren"),
+        candidate_pairs(o_names, s_names, min_score).select("kind", "code", "oname", "score", "site.siret", "site.siren"),
         ["kind", "code", "oname"],
         order,
     )

@@ -119,3 +119,14 @@ def test_names_of_a_large_city_are_compared_by_shared_pieces(spark):
     found = {(r.oname, r.sname) for r in candidate_pairs(o_names, s_names, 0.8).collect()}
     assert {(o, s) for o in offers for s in sites if 5 * _lev(o, s) <= max(len(o), len(s))} <= found
     assert len(found) < len(offers) * len(sites) / 5
+
+
+def test_only_accepted_pairs_leave_the_comparison(spark):
+    # Made-up names of one city that all begin alike.
+    rng = random.Random(5)
+    sites = sorted({f"SOCIETE {''.join(rng.choices('ABCDEILMNORSTU', k=rng.randint(3, 14)))}" for _ in range(300)})
+    offers = sorted({_mutate(rng, rng.choice(sites), rng.randint(0, 5)) for _ in range(200)})
+    o_names = spark.createDataFrame([("cp", "75001", n) for n in offers], "kind string, code string, oname string")
+    s_names = spark.createDataFrame([("cp", "75001", n) for n in sites], "kind string, code string, sname string")
+    found = sorted((r.oname, r.sname) for r in candidate_pairs(o_names, s_names, 0.8).collect())
+    assert found == sorted((o, s) for o in offers for s in sites if 5 * _lev(o, s) <= max(len(o), len(s)))
