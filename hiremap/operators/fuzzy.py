@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremap.operators.dedupe import SortKey, keep_first, smallest
+from hiremap.operators.joins import shuffled
 
 DEFAULT_MIN_SCORE = 0.8
 
@@ -79,7 +80,7 @@ def candidate_pairs(o_names: DataFrame, s_names: DataFrame, min_score: float) ->
     # One expression, as the optimizer may change the order of several conditions.
     distance = F.when(apart <= edits, F.call_function("levenshtein", F.col("oname"), F.col("sname"), edits))
     score = F.lit(1.0) - F.levenshtein("oname", "sname") / F.greatest(n, F.length("sname"))
-    met = offers.join(sites, ["kind", "code", "length"]).where(distance >= 0)
+    met = shuffled(offers).join(shuffled(sites), ["kind", "code", "length"]).where(distance >= 0)
     return met.select(*o_names.columns, *[c for c in s_names.columns if c not in ("kind", "code")], score.alias("score"))
 
 
@@ -115,7 +116,7 @@ def fuzzy_match_company(
         order,
     )
     best = keep_first(
-        o_places.join(winners, ["kind", "code", "oname"]).select("offre_id", "siret", "siren", "score"),
+        o_places.join(shuffled(winners), ["kind", "code", "oname"]).select("offre_id", "siret", "siren", "score"),
         ["offre_id"],
         order,
     )

@@ -130,3 +130,18 @@ def test_only_accepted_pairs_leave_the_comparison(spark):
     s_names = spark.createDataFrame([("cp", "75001", n) for n in sites], "kind string, code string, sname string")
     found = sorted((r.oname, r.sname) for r in candidate_pairs(o_names, s_names, 0.8).collect())
     assert found == sorted((o, s) for o in offers for s in sites if 5 * _lev(o, s) <= max(len(o), len(s)))
+
+
+def test_names_to_compare_are_never_broadcast(spark, scratch):
+    # Made-up names that take over 10 MB once they are spread over lengths, from a table of a few hundred KB.
+    spark.range(40000).write.parquet(f"{scratch}/ids")
+    ids = spark.read.parquet(f"{scratch}/ids")
+    place = ["cast(id % 2000 as string) code_postal", "cast(null as string) code_commune"]
+    offers = ids.selectExpr("cast(id as string) offre_id", "concat('ENTREPRISE ', upper(sha1(cast(id as string)))) name", *place)
+    sites = offers.selectExpr("offre_id siret", "offre_id siren", "name", "code_postal", "code_commune")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "10m")
+    try:
+        found = fuzzy_match_company(offers, sites)
+        assert found.where("offre_id = siret and score = 1").count() == 40000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
