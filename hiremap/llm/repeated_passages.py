@@ -101,6 +101,22 @@ def units(texts: pa.Array, known: np.ndarray, least_words: int) -> tuple[np.ndar
     return text, hashes.view(np.int64), before[starts[places]] - base, before[ends[stops - 1]] - base
 
 
+def merged_spans(spans: pa.Array) -> pa.Array:
+    """The lists of spans, each sorted and with those merged that touch or overlap."""
+    sizes = pc.list_value_length(spans).to_numpy(zero_copy_only=False)
+    start, end = (pc.struct_field(spans.flatten(), name).to_numpy(zero_copy_only=False) for name in ("start", "end"))
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((start, text))
+    # Each text's places are shifted past those of the text before, so that one pass merges the spans of all.
+    shift = text * (end.max(initial=0) + 2)
+    start, reach = (start + shift)[order], np.maximum.accumulate((end + shift)[order])
+    opens = np.append(True, start[1:] > reach[:-1] + 1)[: len(start)]
+    closes = np.append(opens[1:], True)[: len(start)]
+    parts = pa.StructArray.from_arrays([pa.array(start[opens] - shift[opens]), pa.array(reach[closes] - shift[closes])], ["start", "end"])
+    bounds = np.append(0, np.cumsum(np.bincount(text[opens], minlength=len(sizes))))
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), parts)
+
+
 def cut(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
     """The text without the spans, and the spans merged where they touch or overlap."""
     merged: list[tuple[int, int]] = []
@@ -156,6 +172,10 @@ def remove_repeats(
                 ids = part.column("id").take(pa.array(text))
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, (unit, start, end))], ["id", "unit", "start", "end"])
 
+    def merge(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in found:
+            yield pa.RecordBatch.from_arrays([batch.column("id"), merged_spans(batch.column("removed"))], ["id", "removed"])
+
     # Joins of written tables, so that Spark can split the partition of a very common run.
     runs = saved(texts.mapInArrow(short, f"id {kind}, run bigint"), folder, "runs")
     often = saved(runs.groupBy("run").agg(F.count("*").alias("times")).where("times > 1").select("run"), folder, "often")
@@ -174,7 +194,8 @@ def remove_repeats(
         .groupBy("id")
         .agg(F.collect_set(F.struct("start", "end")).alias("removed"))
     )
-    spans = saved(spans, folder, "spans").withColumnRenamed("id", SPANS)
+    # A span for each run would be more to join with the documents than the few that they make together.
+    spans = saved(spans.mapInArrow(merge, spans.schema), folder, "spans").withColumnRenamed("id", SPANS)
     discard(repeated)
     discard(first)
     rest = documents.drop("removed")
